@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordered import DEFAULT_ROWS_PER_BLOCK, max_before
+from .ordered import DEFAULT_ROWS_PER_BLOCK, max_before, running_aggregate
 
 
 def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int = 0,
@@ -89,3 +89,44 @@ def session_aggregate(df: DataFrame, *, keys: Sequence[str], event_time: Column,
     return out.select(*keys, F.col("__s.start").alias("session_start"),
                       F.col("__s.end").alias("session_end"),
                       *[c for c in out.columns if c not in (*keys, "__s")])
+
+
+def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
+               out: str = "session_id",
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Tag each row with its session: a gap of more than ``gap`` starts a new one.
+
+    ``time_col`` is an integral time (ms or us) and ``gap`` is in the same
+    unit; rows exactly ``gap`` apart share a session. ``out`` is the time of
+    the session's first row. Both steps are blocked prefixes over time, so a
+    key with a third of all rows is spread over many tasks instead of being
+    sorted in one:
+
+    1. the key's previous time (largest strictly earlier time);
+    2. a row starts a session when there is none or it is more than ``gap``
+       back; each row takes the latest session start at or before it.
+    """
+    prev = "__prev_t"
+    start = "__start_t"
+    df = max_before(df, time_col, order=time_col, out=prev, keys=keys, rows_per_block=rows_per_block)
+    starts = F.col(prev).isNull() | ((F.col(time_col) - F.col(prev)) > F.lit(gap))
+    df = df.withColumn(start, F.when(starts, F.col(time_col)))
+    df = running_aggregate(df, order=time_col, out=out, how="max", value=start, keys=keys,
+                           rows_per_block=rows_per_block)
+    return df.drop(prev, start)
+
+
+def session_totals(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
+                   aggs: Sequence[Column],
+                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Aggregate per key and session (see ``sessionize``).
+
+    Output: keys, ``session_first`` and ``session_last`` (times of the first and
+    last row, in ``time_col`` units) and the aggregates. Partial aggregates
+    are combined before the shuffle on (key, session).
+    """
+    tagged = sessionize(df, keys=keys, time_col=time_col, gap=gap, out="__session",
+                        rows_per_block=rows_per_block)
+    out = tagged.groupBy(*keys, "__session").agg(
+        F.min(time_col).alias("session_first"), F.max(time_col).alias("session_last"), *aggs)
+    return out.drop("__session")

@@ -15,15 +15,14 @@ from ..operators.count_windows import count_window_apply as _apply
 from ..operators.count_windows import count_window_reduce as _reduce
 from ..operators.count_windows import count_window_sums
 from ..operators.ordered import running_count, running_sum
-from ..operators.windows import (open_for, session_aggregate, tumbling_start_ms,
-                                 window_aggregate, with_watermark_ms)
+from ..operators.windows import (open_for, session_totals, tumbling_start_ms, window_aggregate,
+                                 with_watermark_ms)
 from ..session import use_utc
 from ..sources.tables import read_table
 
 #: Rows per count window.
 COUNT_WINDOW = 5
 #: Session gap of the event-time and processing-time session jobs.
-SESSION_GAP = "10 seconds"
 SESSION_GAP_MS = 10_000
 
 
@@ -111,11 +110,12 @@ def session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _keyed(_event_time_rows(spark, data_dir))
     rows = rows.where(open_for(F.col("ts_ms") + F.lit(SESSION_GAP_MS), F.col("watermark_ms")))
-    out = session_aggregate(rows, keys=["word"], event_time=F.timestamp_millis("ts_ms"),
-                            gap=SESSION_GAP,
-                            aggs=[F.min_by("ts_ms", "seq").alias("ts_ms"),
-                                  F.sum(_amount()).alias("total")])
-    return out.select("ts_ms", "word", "session_start", "session_end", "total")
+    out = session_totals(rows, keys=["word"], time_col="ts_ms", gap=SESSION_GAP_MS,
+                         aggs=[F.min_by("ts_ms", "seq").alias("ts_ms"),
+                               F.sum(_amount()).alias("total")])
+    return out.select("ts_ms", "word", F.timestamp_millis("session_first").alias("session_start"),
+                      F.timestamp_millis(F.col("session_last") + SESSION_GAP_MS).alias("session_end"),
+                      "total")
 
 
 def proc_tumbling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +136,13 @@ def proc_tumbling_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proc_session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum per word per arrival-time session: emitted 10 s after the word's last arrival."""
-    rows = _keyed(_tallies(spark, data_dir))
-    out = session_aggregate(rows, keys=["word"], event_time=F.col("arrival_ts"), gap=SESSION_GAP,
-                            aggs=[F.sum(_amount()).alias("total"), F.count(F.lit(1)).alias("rows")])
-    return out.select("word", "session_start", "session_end", "total", "rows")
+    rows = _keyed(_tallies(spark, data_dir)).withColumn("__us", F.unix_micros("arrival_ts"))
+    gap_us = SESSION_GAP_MS * 1000
+    out = session_totals(rows, keys=["word"], time_col="__us", gap=gap_us,
+                         aggs=[F.sum(_amount()).alias("total"), F.count(F.lit(1)).alias("rows")])
+    return out.select("word", F.timestamp_micros("session_first").alias("session_start"),
+                      F.timestamp_micros(F.col("session_last") + gap_us).alias("session_end"),
+                      "total", "rows")
 
 
 def wall_clock_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
