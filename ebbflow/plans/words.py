@@ -14,7 +14,6 @@ ROUTE_TAGS = ("gibrasa", "miwenrenul")
 #: Running counts are generated in slices of this many rows, so one very
 #: frequent word is spread over many tasks.
 RUNNING_SLICE = 1 << 16
-DISTINCT_RSD = 0.01
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +82,12 @@ def route_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct cleaned words per first letter, plus one overall row."""
+    """Distinct cleaned words per first letter, plus one overall row (initial null).
+
+    Rare initials hold few words, where a sketch's error exceeds 5%, so the
+    counts are exact: a two-phase distinct aggregation over (initial, word)
+    pairs, deduplicated map-side before the shuffle.
+    """
     toks = tokens_clean(spark, data_dir).select("token", first_code_point(F.col("token")).alias("initial"))
-    out = toks.rollup("initial").agg(
-        F.approx_count_distinct("token", DISTINCT_RSD).cast("double").alias("distinct_words"))
+    out = toks.rollup("initial").agg(F.count_distinct("token").cast("double").alias("distinct_words"))
     return out.select("initial", "distinct_words")
