@@ -138,7 +138,11 @@ def access_json_checked(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     text = F.regexp_replace(F.col(value), r"^\s+|\s+$", "")
     parsed = F.from_json(text, _ACCESS_READ_SCHEMA, _JSON_OPTIONS)
-    df = lines.withColumn("__text", text).withColumn("__j", parsed)
+    # Parse once: as a one-element generator output, the parsed struct is a
+    # column of its own, so later filters and projections reuse it instead of
+    # each re-parsing the line.
+    df = lines.withColumn("__text", text) \
+        .select("*", F.explode(F.array(parsed)).alias("__j"))
     is_object = (F.col("__j").isNotNull() & F.col(f"__j.{_CORRUPT}").isNull()
                  & F.col("__text").startswith("{") & F.col("__text").endswith("}"))
     not_object = (F.col("__text").rlike(_JSON_SCALAR)
