@@ -191,7 +191,10 @@ def sensor_readings_checked(lines: DataFrame, value: str = "value") -> DataFrame
     df = lines.select("*", F.size(pieces).alias("__n"), F.get(pieces, 0).alias("sensor_id"),
                       ts.alias("ts_ms"), temp.alias("temperature"))
     kept = (F.col("__n") >= 3) & F.col("ts_ms").isNotNull() & F.col("temperature").isNotNull()
-    return df.withColumn("kept", kept).drop("__n")
+    reason = (F.when(F.col("__n") < 3, "short_line")
+              .when(F.col("ts_ms").isNull(), "bad_time")
+              .when(F.col("temperature").isNull(), "bad_temperature"))
+    return df.withColumn("kept", kept).withColumn("reason", reason).drop("__n")
 
 
 def ingest_sensor_readings(lines: DataFrame, value: str = "value",

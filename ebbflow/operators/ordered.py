@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 #: Default number of rows per ordering block; one block's window partition of
 #: one key must fit a task comfortably, with sort spilling beyond memory.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
+#: Blocks are not split below this size just to use more cores.
+MIN_ROWS_PER_BLOCK = 10_000
 
 _BLOCK = "__block"
 _WITHIN = "__within"
@@ -43,18 +45,27 @@ def _order_bounds(df: DataFrame, order: str) -> tuple[int | None, int | None, in
     return row["lo"], row["hi"], row["n"]
 
 
+def order_bounds(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
+    """(min, max, count) of an order column: one small aggregate job."""
+    return _order_bounds(df, order)
+
+
 def with_order_block(df: DataFrame, order: str,
-                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> tuple[DataFrame, int]:
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     bounds: tuple[int | None, int | None, int] | None = None) -> tuple[DataFrame, int]:
     """Add a ``__block`` column: a monotone, range-based bucket of ``order``.
 
     Returns the frame and the number of blocks. Blocks are equal-width ranges
     of the order column sized so each holds about ``rows_per_block`` rows when
     positions are dense.
     """
-    lo, hi, n = _order_bounds(df, order)
+    lo, hi, n = bounds if bounds is not None else _order_bounds(df, order)
     if not n or lo is None:
         return df.withColumn(_BLOCK, F.lit(0).cast("long")), 1
-    blocks = max(1, math.ceil(n / rows_per_block))
+    # At least one block per core once blocks stay reasonably large, so the
+    # window and the work after it never run in a single task.
+    parallel = min(df.sparkSession.sparkContext.defaultParallelism, n // MIN_ROWS_PER_BLOCK)
+    blocks = max(1, math.ceil(n / rows_per_block), parallel)
     width = max(1, (hi - lo) // blocks + 1)
     block = F.floor((F.col(order) - F.lit(lo)).cast("double") / F.lit(float(width))).cast("long")
     return df.withColumn(_BLOCK, block), blocks
@@ -110,19 +121,21 @@ def _combine(how: str, before: Column, within: Column) -> Column:
 def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
                       value: str | Column | None = None, keys: Sequence[str] = (),
                       inclusive: bool = True,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Add ``out``: the aggregate of ``value`` over earlier rows of the same key.
 
     ``how`` is ``sum``, ``count``, ``max`` or ``list`` (values in order, nulls
     kept). With ``inclusive`` the row itself and every row before it in row
     order count; otherwise only rows with a strictly smaller ``order`` value.
     Keys are compared null-safely, so a null key is a group of its own.
+    ``bounds`` (min, max, count of ``order``) skips the bounds job when known.
     """
     if how not in AGGREGATES:
         raise ValueError(f"how must be one of {AGGREGATES}")
     keys = list(keys)
     val = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
-    blocked, blocks = with_order_block(df, order, rows_per_block)
+    blocked, blocks = with_order_block(df, order, rows_per_block, bounds)
     within = _running(how, val, _frame(keys + [_BLOCK], order, inclusive))
     if blocks == 1:
         return blocked.withColumn(out, within).drop(_BLOCK)
@@ -182,13 +195,14 @@ def running_list(df: DataFrame, value: str | Column, *, order: str, out: str,
 
 
 def max_before(df: DataFrame, value: str | Column, *, order: str, out: str,
-               keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+               keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Largest ``value`` among rows with a strictly smaller ``order``; null for the first.
 
     With a time column this is a zero-delay watermark as each row meets it.
     """
     return running_aggregate(df, order=order, out=out, how="max", value=value, keys=keys,
-                             inclusive=False, rows_per_block=rows_per_block)
+                             inclusive=False, rows_per_block=rows_per_block, bounds=bounds)
 
 
 def count_windows(df: DataFrame, size: int, *, order: str, keys: Sequence[str] = (),

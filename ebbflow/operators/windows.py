@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .ordered import DEFAULT_ROWS_PER_BLOCK, max_before, running_aggregate
+from .ordered import DEFAULT_ROWS_PER_BLOCK, max_before, order_bounds, running_aggregate
 
 
 def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int = 0,
@@ -108,11 +108,13 @@ def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
     """
     prev = "__prev_t"
     start = "__start_t"
-    df = max_before(df, time_col, order=time_col, out=prev, keys=keys, rows_per_block=rows_per_block)
+    bounds = order_bounds(df, time_col)
+    df = max_before(df, time_col, order=time_col, out=prev, keys=keys, rows_per_block=rows_per_block,
+                    bounds=bounds)
     starts = F.col(prev).isNull() | ((F.col(time_col) - F.col(prev)) > F.lit(gap))
     df = df.withColumn(start, F.when(starts, F.col(time_col)))
     df = running_aggregate(df, order=time_col, out=out, how="max", value=start, keys=keys,
-                           rows_per_block=rows_per_block)
+                           rows_per_block=rows_per_block, bounds=bounds)
     return df.drop(prev, start)
 
 
