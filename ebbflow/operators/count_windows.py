@@ -70,3 +70,24 @@ def count_window_apply(df: DataFrame, size: int, *, value: str, order: str,
     cols = fn(F.col("__items"))
     return out.where(F.size("__items") == size).select(
         *keys, "window_no", *[c.alias(name) for name, c in cols.items()])
+
+
+def count_window_apply_pandas(df: DataFrame, size: int, *, order: str,
+                              fn: Callable, schema: str,
+                              keys: Sequence[str] = (),
+                              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Apply an arbitrary pandas function to each complete window.
+
+    ``fn(pdf)`` gets one window's rows sorted by ``order`` (with ``window_no``)
+    and returns a pandas frame matching ``schema``. Windows are small, fixed
+    groups, so each task holds one window at a time; prefer
+    ``count_window_apply`` when the function can be a column expression.
+    """
+    w = _windows(df, size, order, keys, rows_per_block)
+    sizes = w.groupBy(*keys, "window_no").agg(F.count(F.lit(1)).alias("window_rows"))
+    complete = w.join(sizes.where(F.col("window_rows") == size), on=[*keys, "window_no"]) \
+        .drop("window_rows", "row_no")
+
+    def run(pdf):
+        return fn(pdf.sort_values(order, kind="stable", ignore_index=True))
+    return complete.groupBy(*keys, "window_no").applyInPandas(run, schema)

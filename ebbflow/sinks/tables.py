@@ -15,6 +15,15 @@ def write_by_tag(df: DataFrame, path: str, tag: str = "tag", mode: str = "overwr
     df.write.mode(mode).partitionBy(tag).parquet(path)
 
 
+def write_routed(df: DataFrame, path: str, tag: str = "tag", mode: str = "overwrite") -> None:
+    """Routed output: ``<path>/tag=<value>`` per tag and an empty ``<path>/main``.
+
+    Every row is routed to a tag, so the main output holds the schema and no rows.
+    """
+    df.drop(tag).limit(0).write.mode(mode).parquet(f"{path.rstrip('/')}/main")
+    df.write.mode(mode).partitionBy(tag).parquet(f"{path.rstrip('/')}/by_tag")
+
+
 def write_fan_out(df: DataFrame, raw_path: str, result_path: str,
                   result: "callable", mode: str = "overwrite") -> None:
     """Feed one read to two sinks: the raw rows and a derived result.

@@ -91,3 +91,19 @@ def test_sessions_split_only_beyond_the_gap(spark):
                          aggs=[F.count(F.lit(1)).alias("rows")], rows_per_block=1)
     got = sorted((r.k, r.session_first, r.session_last, r.rows) for r in out.collect())
     assert got == [("a", 0, 10000, 2), ("a", 20001, 20001, 1), ("b", 5, 5, 1)]
+
+
+def test_routed_output_has_one_folder_per_tag_and_empty_main(spark, tmp_path):
+    import os
+
+    from ebbflow.operators.tokens import route
+    from ebbflow.sinks.tables import write_routed
+    # made-up tokens: two match a tag ignoring case, one matches none
+    df = spark.createDataFrame([(1, "GIBRASA"), (2, "other"), (3, "Miwenrenul")], "id long, w string")
+    tags = {t: F.lower(F.col("w")) == t for t in ("gibrasa", "miwenrenul")}
+    write_routed(route(df, tags), str(tmp_path / "routed"))
+    assert spark.read.parquet(str(tmp_path / "routed" / "main")).count() == 0
+    assert sorted(os.listdir(tmp_path / "routed" / "by_tag")) == [
+        "_SUCCESS", "tag=gibrasa", "tag=miwenrenul"]
+    by_tag = spark.read.parquet(str(tmp_path / "routed" / "by_tag"))
+    assert sorted((r.tag, r.id) for r in by_tag.collect()) == [("gibrasa", 1), ("miwenrenul", 3)]

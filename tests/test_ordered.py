@@ -64,3 +64,22 @@ def test_count_windows_drop_incomplete_tail(spark):
     got = sorted((r.window_no, r.total) for r in
                  count_window_sums(df, 5, value="v", order="seq", rows_per_block=4).collect())
     assert got == [(0, 15), (1, 40)]
+
+
+def test_count_window_apply_with_pandas_function(spark):
+    import pandas as pd
+
+    from ebbflow.operators.count_windows import count_window_apply_pandas
+
+    def values_and_sum(pdf):
+        return pd.DataFrame({"window_no": [int(pdf["window_no"].iloc[0])],
+                             "values": [[None if pd.isna(v) else int(v) for v in pdf["v"]]],
+                             "total": [int(pdf["v"].fillna(0).sum())]})
+
+    rows = [(i, None if i % 4 == 0 else i) for i in range(1, 13)]
+    df = spark.createDataFrame(rows, "seq long, v int")
+    out = count_window_apply_pandas(df, 5, order="seq", fn=values_and_sum,
+                                    schema="window_no long, values array<int>, total long",
+                                    rows_per_block=3)
+    got = sorted((r.window_no, r["values"], r.total) for r in out.collect())
+    assert got == [(0, [1, 2, 3, None, 5], 11), (1, [6, 7, None, 9, 10], 32)]
