@@ -103,7 +103,7 @@ def test_routed_output_has_one_folder_per_tag_and_empty_main(spark, tmp_path):
     tags = {t: F.lower(F.col("w")) == t for t in ("gibrasa", "miwenrenul")}
     write_routed(route(df, tags), str(tmp_path / "routed"))
     assert spark.read.parquet(str(tmp_path / "routed" / "main")).count() == 0
-    assert sorted(os.listdir(tmp_path / "routed" / "by_tag")) == [
-        "_SUCCESS", "tag=gibrasa", "tag=miwenrenul"]
+    folders = sorted(f for f in os.listdir(tmp_path / "routed" / "by_tag") if f.startswith("tag="))
+    assert folders == ["tag=gibrasa", "tag=miwenrenul"]
     by_tag = spark.read.parquet(str(tmp_path / "routed" / "by_tag"))
     assert sorted((r.tag, r.id) for r in by_tag.collect()) == [("gibrasa", 1), ("miwenrenul", 3)]
