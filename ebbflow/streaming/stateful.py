@@ -163,3 +163,60 @@ class MinuteTotals(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class GapSessions(StatefulProcessor):
+    """Per key, a session closes once ``gap`` ms pass without a new row.
+
+    The open session (start, last, total, rows) lives in value state with one
+    timer at ``last + gap``; a later row more than ``gap`` after ``last`` closes
+    it at once, otherwise the timer emits it without waiting for new input.
+    Rows exactly ``gap`` apart share a session.
+    """
+
+    def __init__(self, *, time_ms: str, value: str, key_col: str, gap_ms: int):
+        self.time_ms, self.value, self.key_col, self.gap = time_ms, value, key_col, gap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getValueState("open", "start bigint, last bigint, total bigint, rows bigint")
+
+    def _emit(self, key, start, last, total, rows) -> dict:
+        return {self.key_col: key[0], "start_ms": start, "end_ms": last + self.gap,
+                "total": total, "rows": rows}
+
+    def _empty(self) -> pd.DataFrame:
+        return pd.DataFrame({self.key_col: pd.Series([], dtype="object"),
+                             "start_ms": pd.Series([], dtype="int64"),
+                             "end_ms": pd.Series([], dtype="int64"),
+                             "total": pd.Series([], dtype="int64"),
+                             "rows": pd.Series([], dtype="int64")})
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.time_ms)
+        state = self.open.get() if self.open.exists() else None
+        if state is not None:
+            self.handle.deleteTimer(int(state[1]) + self.gap + 1)
+        closed = []
+        for t, v in zip(pdf[self.time_ms], pdf[self.value]):
+            t, v = int(t), (0 if pd.isna(v) else int(v))
+            if state is not None and t - state[1] > self.gap:
+                closed.append(self._emit(key, *state))
+                state = None
+            state = (t, t, v, 1) if state is None else (state[0], max(state[1], t), state[2] + v, state[3] + 1)
+        self.open.update(tuple(int(x) for x in state))
+        # strictly after last + gap, so a row exactly one gap later still joins
+        self.handle.registerTimer(int(state[1]) + self.gap + 1)
+        yield pd.DataFrame(closed) if closed else self._empty()
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.open.exists():
+            state = self.open.get()
+            self.open.clear()
+            yield pd.DataFrame([self._emit(key, *[int(x) for x in state])])
+        else:
+            yield self._empty()
+
+    def close(self) -> None:
+        pass
