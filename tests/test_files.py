@@ -43,3 +43,20 @@ def test_chunks_cut_anywhere_give_whole_lines(spark):
     df = spark.createDataFrame(chunks, "append_id long, file_name string, byte_offset long, chunk binary")
     got = {(r.file_name, r.byte_offset, r.line) for r in file_lines(df, rows_per_block=16).collect()}
     assert got == _expected(files)
+
+
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tail_files_job_equals_direct_read(spark, data_root, folder):
+    from ebbflow.plans.files import tail_files
+    data = f"{data_root}/{folder}"
+    chunks = spark.read.parquet(f"{data}/file_appends.parquet").collect()
+    joined: dict[str, bytes] = {}
+    for r in sorted(chunks, key=lambda r: (r.file_name, r.byte_offset)):
+        assert len(joined.get(r.file_name, b"")) == r.byte_offset
+        joined[r.file_name] = joined.get(r.file_name, b"") + bytes(r.chunk)
+    want = {(name, pos, f"{name}: {line}") for name, pos, line in _expected(joined)}
+    got = {(r.file_name, r.byte_offset, r.value) for r in tail_files(spark, data).collect()}
+    assert got == want
