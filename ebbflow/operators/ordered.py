@@ -118,6 +118,28 @@ def _combine(how: str, before: Column, within: Column) -> Column:
     return F.greatest(before, within)
 
 
+def _encode_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by two plain columns: a non-null value and a null flag.
+
+    Joining and partitioning on plain columns (not on null-safe expressions)
+    lets the join back reuse the window's hash partitioning, so the large
+    side is not shuffled a second time when the summary is too big to
+    broadcast. A null key stays a group of its own through its flag.
+    """
+    encoded = []
+    for i, k in enumerate(keys):
+        kind = df.schema[k].dataType
+        df = df.withColumn(f"__kv{i}", F.coalesce(F.col(k), F.lit(_DEFAULTS.get(kind.typeName(), "")).cast(kind))) \
+            .withColumn(f"__kn{i}", F.col(k).isNull())
+        encoded += [f"__kv{i}", f"__kn{i}"]
+    return df, encoded
+
+
+#: Stand-in values for null keys, by type; the null flag tells them apart.
+_DEFAULTS = {"string": "", "integer": 0, "long": 0, "short": 0, "byte": 0, "double": 0.0,
+             "float": 0.0, "boolean": False, "date": "1970-01-01", "timestamp": "1970-01-01 00:00:00"}
+
+
 def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
                       value: str | Column | None = None, keys: Sequence[str] = (),
                       inclusive: bool = True,
@@ -136,38 +158,22 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
     keys = list(keys)
     val = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
     blocked, blocks = with_order_block(df, order, rows_per_block, bounds)
-    within = _running(how, val, _frame(keys + [_BLOCK], order, inclusive))
     if blocks == 1:
+        within = _running(how, val, _frame(keys + [_BLOCK], order, inclusive))
         return blocked.withColumn(out, within).drop(_BLOCK)
+    blocked, enc = _encode_keys(blocked, keys)
+    part = enc + [_BLOCK]
+    within = _running(how, val, _frame(part, order, inclusive))
+    summary = blocked.groupBy(*part).agg(_block_summary(how, val, order).alias("__total"))
+    bframe = Window.partitionBy(*enc).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.select(*part, _prefix_over_blocks(how, F.col("__total"), bframe).alias(_BEFORE))
+    joined = blocked.withColumn(_WITHIN, within).join(prefix, on=part, how="left")
     if how == "list":
-        return _running_list_blocked(blocked, keys, order, out, val, inclusive)
-
-    summary = blocked.groupBy(*keys, _BLOCK).agg(_block_summary(how, val, order).alias("__total"))
-    bframe = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = summary.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                            F.col(_BLOCK).alias("__pb"),
-                            _prefix_over_blocks(how, F.col("__total"), bframe).alias(_BEFORE))
-    cond = [F.col(_BLOCK) == F.col("__pb")] + [
-        F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
-    joined = blocked.withColumn(_WITHIN, within).join(prefix, on=cond, how="left")
-    result = joined.withColumn(out, _combine(how, F.col(_BEFORE), F.col(_WITHIN)))
-    return result.drop(_BLOCK, _WITHIN, _BEFORE, "__pb", *[f"__k{i}" for i in range(len(keys))])
-
-
-def _running_list_blocked(blocked: DataFrame, keys: list[str], order: str, out: str,
-                          val: Column, inclusive: bool) -> DataFrame:
-    within = _running("list", val, _frame(keys + [_BLOCK], order, inclusive))
-    summary = blocked.groupBy(*keys, _BLOCK).agg(_block_summary("list", val, order).alias("__total"))
-    bframe = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = summary.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-                            F.col(_BLOCK).alias("__pb"),
-                            F.flatten(F.collect_list("__total").over(bframe)).alias(_BEFORE))
-    cond = [F.col(_BLOCK) == F.col("__pb")] + [
-        F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
-    joined = blocked.withColumn(_WITHIN, within).join(prefix, on=cond, how="left")
-    empty = F.slice(F.col(_WITHIN), 1, 0)
-    result = joined.withColumn(out, F.concat(F.coalesce(F.col(_BEFORE), empty), F.col(_WITHIN)))
-    return result.drop(_BLOCK, _WITHIN, _BEFORE, "__pb", *[f"__k{i}" for i in range(len(keys))])
+        empty = F.slice(F.col(_WITHIN), 1, 0)
+        combined = F.concat(F.coalesce(F.col(_BEFORE), empty), F.col(_WITHIN))
+    else:
+        combined = _combine(how, F.col(_BEFORE), F.col(_WITHIN))
+    return joined.withColumn(out, combined).drop(*part, _WITHIN, _BEFORE)
 
 
 def running_sum(df: DataFrame, value: str | Column, *, order: str, out: str,
