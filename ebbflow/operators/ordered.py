@@ -39,14 +39,26 @@ _BEFORE = "__before"
 AGGREGATES = ("sum", "count", "max", "list")
 
 
+#: Share of rows at each end of the order column left out when sizing blocks,
+#: so a few outliers (a far-future time, a stray position) cannot stretch the
+#: block width and pack everything else into one block.
+TAIL_SHARE = 0.001
+
+
 def _order_bounds(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    return row["lo"], row["hi"], row["n"]
+    q = F.percentile_approx(F.col(order), [TAIL_SHARE, 1 - TAIL_SHARE], 10_000)
+    row = df.agg(q.alias("q"), F.count(F.col(order)).alias("n")).first()
+    if not row["n"]:
+        return None, None, 0
+    return int(row["q"][0]), int(row["q"][1]), row["n"]
 
 
 def order_bounds(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
-    """(min, max, count) of an order column: one small aggregate job."""
+    """(low, high, count) of an order column: one small aggregate job.
+
+    ``low`` and ``high`` are its 0.1th and 99.9th percentiles, the range that
+    blocks are cut from; values outside fall into the first or last block.
+    """
     return _order_bounds(df, order)
 
 
@@ -56,8 +68,9 @@ def with_order_block(df: DataFrame, order: str,
     """Add a ``__block`` column: a monotone, range-based bucket of ``order``.
 
     Returns the frame and the number of blocks. Blocks are equal-width ranges
-    of the order column sized so each holds about ``rows_per_block`` rows when
-    positions are dense.
+    of the bulk of the order column, sized so each holds about
+    ``rows_per_block`` rows when positions are dense; the thin tails are
+    clamped into the first and last block, which keeps blocks in order.
     """
     lo, hi, n = bounds if bounds is not None else _order_bounds(df, order)
     if not n or lo is None:
@@ -67,7 +80,8 @@ def with_order_block(df: DataFrame, order: str,
     parallel = min(df.sparkSession.sparkContext.defaultParallelism, n // MIN_ROWS_PER_BLOCK)
     blocks = max(1, math.ceil(n / rows_per_block), parallel)
     width = max(1, (hi - lo) // blocks + 1)
-    block = F.floor((F.col(order) - F.lit(lo)).cast("double") / F.lit(float(width))).cast("long")
+    clamped = F.least(F.greatest(F.col(order), F.lit(lo)), F.lit(hi))
+    block = F.floor((clamped - F.lit(lo)).cast("double") / F.lit(float(width))).cast("long")
     return df.withColumn(_BLOCK, block), blocks
 
 

@@ -83,3 +83,15 @@ def test_count_window_apply_with_pandas_function(spark):
                                     rows_per_block=3)
     got = sorted((r.window_no, r["values"], r.total) for r in out.collect())
     assert got == [(0, [1, 2, 3, None, 5], 11), (1, [6, 7, None, 9, 10], 32)]
+
+
+def test_outliers_do_not_change_results(spark):
+    # made-up positions: a dense run plus two far outliers at both ends
+    rows = [(s, "k" if s % 2 else "j", 1) for s in range(1000, 1300)] + [(-10**15, "k", 5), (10**15, "j", 7)]
+    df = _df(spark, rows)
+    got = {r.seq: r.s for r in running_sum(df, "v", order="seq", out="s", keys=["k"],
+                                           rows_per_block=25).collect()}
+    totals = {}
+    for seq, k, v in sorted(rows):
+        totals[k] = totals.get(k, 0) + v
+        assert got[seq] == totals[k]
