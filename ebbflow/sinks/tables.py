@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 
@@ -25,7 +27,7 @@ def write_routed(df: DataFrame, path: str, tag: str = "tag", mode: str = "overwr
 
 
 def write_fan_out(df: DataFrame, raw_path: str, result_path: str,
-                  result: "callable", mode: str = "overwrite") -> None:
+                  result: Callable[[DataFrame], DataFrame], mode: str = "overwrite") -> None:
     """Feed one read to two sinks: the raw rows and a derived result.
 
     The input is persisted so the source is read once for both writes.

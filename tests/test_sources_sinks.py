@@ -46,3 +46,12 @@ def test_read_lines_gives_one_row_per_line(spark, tmp_path):
     # made-up word lines, two identical, with no final newline
     path.write_text("a,a,a,b\na,a,a,b")
     assert [r.value for r in read_lines(spark, str(path)).collect()] == ["a,a,a,b", "a,a,a,b"]
+
+
+def test_job_runner_lists_every_job():
+    from ebbflow.__main__ import available_jobs
+    from ebbflow.plans.reference_sql import reference_sql
+    jobs = available_jobs()
+    assert set(reference_sql()) <= set(jobs)
+    assert {"tail_files", "resumable_ingest", "wall_clock_window_sums", "approx_distinct_words"} <= set(jobs)
+    assert "merge_feed_and_files" not in jobs and "startup_counts" not in jobs
