@@ -31,3 +31,9 @@ def sensor_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = sensor_readings_checked(read_table(spark, data_dir, "reading_lines"))
     return checked.where(F.col("reason").isNotNull()).groupBy("reason") \
         .agg(F.count(F.lit(1)).alias("lines"))
+
+
+def quarantine_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor lines the ingest skips, kept aside with the first reason found."""
+    checked = sensor_readings_checked(read_table(spark, data_dir, "reading_lines"))
+    return checked.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
