@@ -36,7 +36,7 @@ def _traffic_fields(value: Column) -> dict[str, Column]:
 
 
 def traffic_log_checked(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Split each log line and attach its parsed fields and its verdict.
+    """Split each log line and attach its parsed fields and the outcome of its checks.
 
     Adds ``level``, ``event_time``, ``domain``, ``traffic``, ``kept`` (a
     level-E line whose time and traffic parse) and ``reason`` (why a line is

@@ -1,7 +1,7 @@
 """A streaming source that follows growing text files in a folder.
 
 Offsets are ``{file name: bytes seen}`` and live in the query checkpoint, so
-a restarted query resumes each file where it stopped. The driver only lists
+a restarted query resumes each file where it stopped. Spark's driver only lists
 files and their sizes; executors read the new byte ranges.
 
 A line belongs to the micro-batch whose byte range contains its ending
