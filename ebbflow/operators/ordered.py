@@ -33,6 +33,7 @@ DEFAULT_ROWS_PER_BLOCK = 1 << 20
 MIN_ROWS_PER_BLOCK = 10_000
 
 _BLOCK = "__block"
+BLOCK = _BLOCK
 _WITHIN = "__within"
 _BEFORE = "__before"
 
@@ -132,7 +133,7 @@ def _combine(how: str, before: Column, within: Column) -> Column:
     return F.greatest(before, within)
 
 
-def _encode_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+def encode_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """Replace each key by two plain columns: a non-null value and a null flag.
 
     Joining and partitioning on plain columns (not on null-safe expressions)
@@ -175,7 +176,7 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
     if blocks == 1:
         within = _running(how, val, _frame(keys + [_BLOCK], order, inclusive))
         return blocked.withColumn(out, within).drop(_BLOCK)
-    blocked, enc = _encode_keys(blocked, keys)
+    blocked, enc = encode_keys(blocked, keys)
     part = enc + [_BLOCK]
     within = _running(how, val, _frame(part, order, inclusive))
     summary = blocked.groupBy(*part).agg(_block_summary(how, val, order).alias("__total"))

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordered import DEFAULT_ROWS_PER_BLOCK, max_before, order_bounds, running_aggregate
+from .ordered import BLOCK, DEFAULT_ROWS_PER_BLOCK, encode_keys, max_before, with_order_block
 
 
 def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int = 0,
@@ -98,24 +98,42 @@ def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
 
     ``time_col`` is an integral time (ms or us) and ``gap`` is in the same
     unit; rows exactly ``gap`` apart share a session. ``out`` is the time of
-    the session's first row. Both steps are blocked prefixes over time, so a
-    key with a third of all rows is spread over many tasks instead of being
-    sorted in one:
-
-    1. the key's previous time (largest strictly earlier time);
-    2. a row starts a session when there is none or it is more than ``gap``
-       back; each row takes the latest session start at or before it.
+    the session's first row. One blocked pass over time, so a key with a
+    third of all rows is spread over many tasks instead of being sorted in one:
+
+    1. inside each (key, block), every row sees the previous time in the block;
+       a row more than ``gap`` after it starts a session, and each row takes
+       the latest such start at or before it;
+    2. a per-(key, block) summary (first and last time, latest start) gets,
+       over the key's earlier blocks, the last time before the block, whether
+       the block's first time starts a session, and the latest start carried in;
+    3. rows with no start of their own in the block take the carried start.
     """
-    prev = "__prev_t"
-    start = "__start_t"
-    bounds = order_bounds(df, time_col)
-    df = max_before(df, time_col, order=time_col, out=prev, keys=keys, rows_per_block=rows_per_block,
-                    bounds=bounds)
-    starts = F.col(prev).isNull() | ((F.col(time_col) - F.col(prev)) > F.lit(gap))
-    df = df.withColumn(start, F.when(starts, F.col(time_col)))
-    df = running_aggregate(df, order=time_col, out=out, how="max", value=start, keys=keys,
-                           rows_per_block=rows_per_block, bounds=bounds)
-    return df.drop(prev, start)
+    keys = list(keys)
+    t = F.col(time_col)
+    blocked, blocks = with_order_block(df, time_col, rows_per_block)
+    blocked, enc = encode_keys(blocked, keys)
+    part = enc + [BLOCK]
+    w = Window.partitionBy(*part).orderBy(t)
+    prev_in = F.max(t).over(w.rangeBetween(Window.unboundedPreceding, -1))
+    rows = blocked.withColumn("__prev_in", prev_in) \
+        .withColumn("__own_start", F.when(F.col("__prev_in").isNotNull()
+                                          & ((t - F.col("__prev_in")) > F.lit(gap)), t))
+    rows = rows.withColumn("__own_latest", F.max("__own_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    summary = rows.groupBy(*part).agg(F.min(t).alias("__first"), F.max(t).alias("__last"),
+                                      F.max("__own_start").alias("__inner"))
+    earlier = Window.partitionBy(*enc).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("__last_before", F.max("__last").over(earlier))
+    first_starts = F.col("__last_before").isNull() | ((F.col("__first") - F.col("__last_before")) > F.lit(gap))
+    summary = summary.withColumn("__first_start", F.when(first_starts, F.col("__first"))) \
+        .withColumn("__block_latest", F.coalesce("__inner", "__first_start"))
+    summary = summary.withColumn("__carried", F.last("__block_latest", ignorenulls=True).over(earlier)) \
+        .select(*part, "__first_start", "__carried")
+    joined = rows.join(summary, on=part, how="left")
+    session = F.coalesce(F.col("__own_latest"), F.col("__first_start"), F.col("__carried"))
+    return joined.withColumn(out, session).drop(
+        *part, "__prev_in", "__own_start", "__own_latest", "__first_start", "__carried")
 
 
 def session_totals(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,

@@ -107,3 +107,30 @@ def test_routed_output_has_one_folder_per_tag_and_empty_main(spark, tmp_path):
     assert folders == ["tag=gibrasa", "tag=miwenrenul"]
     by_tag = spark.read.parquet(str(tmp_path / "routed" / "by_tag"))
     assert sorted((r.tag, r.id) for r in by_tag.collect()) == [("gibrasa", 1), ("miwenrenul", 3)]
+
+
+def test_sessions_match_a_scan_with_many_blocks(spark):
+    import random
+    rnd = random.Random(5)
+    # made-up activity: one key with most rows, repeated times, gaps near the limit
+    rows = []
+    for k in ("hot", "a", "b", None):
+        t = 0
+        for _ in range(150 if k == "hot" else 25):
+            t += rnd.choice([0, 3, 10, 10, 11, 40])
+            rows.append((k, t))
+    df = spark.createDataFrame(rows, "k string, t long")
+    got = {(r.k, r.session_first, r.session_last, r.n) for r in session_totals(
+        df, keys=["k"], time_col="t", gap=10, aggs=[F.count(F.lit(1)).alias("n")],
+        rows_per_block=7).collect()}
+    want = set()
+    for k in ("hot", "a", "b", None):
+        ts = sorted(t for kk, t in rows if kk == k)
+        first, last, n = ts[0], ts[0], 0
+        for x in ts:
+            if x - last > 10:
+                want.add((k, first, last, n))
+                first, n = x, 0
+            last, n = x, n + 1
+        want.add((k, first, last, n))
+    assert got == want
