@@ -108,10 +108,12 @@ PRODUCT_TYPE = StructType([StructField("category", StringType()), StructField("n
 
 _CORRUPT = "_corrupt_record"
 
-#: Numbers may arrive quoted, so they are read as text and cast afterwards.
+#: Every field is read as text first: numbers may arrive quoted, and a value of
+#: an unexpected shape must not mark a well-formed object as corrupt. The
+#: product object is parsed from its text afterwards.
 _ACCESS_READ_SCHEMA = StructType(
-    [StructField(src, PRODUCT_TYPE if src == "product" else StringType())
-     for src, _ in ACCESS_JSON_FIELDS] + [StructField(_CORRUPT, StringType())])
+    [StructField(src, StringType()) for src, _ in ACCESS_JSON_FIELDS]
+    + [StructField(_CORRUPT, StringType())])
 
 _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
@@ -152,9 +154,13 @@ def access_json_checked(lines: DataFrame, value: str = "value") -> DataFrame:
               .when(is_object, F.lit(None).cast("string"))
               .when(not_object, "not_object")
               .otherwise("malformed"))
+    product_text = F.col("__j.product")
+    product = F.when(product_text.startswith("{"),
+                     F.from_json(product_text, PRODUCT_TYPE, {"allowUnquotedFieldNames": "true"}))
     rec = F.struct(*[
         (_json_int(F.col(f"__j.{src}"), "int") if dst in ("nu", "nu2")
          else _json_int(F.col(f"__j.{src}"), "bigint") if dst == "time_ms"
+         else product if dst == "product"
          else F.col(f"__j.{src}")).alias(dst)
         for src, dst in ACCESS_JSON_FIELDS])
     return df.withColumn("reason", reason).withColumn("rec", rec).drop("__text", "__j")

@@ -134,3 +134,16 @@ def test_sessions_match_a_scan_with_many_blocks(spark):
             last, n = x, n + 1
         want.add((k, first, last, n))
     assert got == want
+
+
+def test_access_objects_with_odd_field_shapes_are_kept(spark):
+    # made-up lines: well-formed objects whose fields have unexpected shapes
+    lines = [(1, '{"os":"a","product":"x"}'), (2, '{"os":"a","product":5}'),
+             (3, '{"os":"a","nu":"abc"}'), (4, '{"os":"a","product":{"category":1,"name":"n"}}'),
+             (5, '{"os":"a","os":"b"}')]
+    df = spark.createDataFrame(lines, "line_id long, value string")
+    got = {r.line_id: r for r in access_json_checked(df).collect()}
+    assert all(got[i].reason is None for i in range(1, 6))
+    assert got[1].rec.product is None and got[2].rec.product is None
+    assert got[3].rec.nu == 0
+    assert got[4].rec.product.category == "1"
