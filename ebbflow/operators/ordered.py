@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 #: Default number of rows per ordering block; one block's window partition of
 #: one key must fit a task comfortably, with sort spilling beyond memory.
-DEFAULT_ROWS_PER_BLOCK = 1 << 20
+DEFAULT_ROWS_PERBLOCK = 1 << 20
 #: Blocks are not split below this size just to use more cores.
-MIN_ROWS_PER_BLOCK = 10_000
+MIN_ROWS_PERBLOCK = 10_000
 
-_BLOCK = "__block"
-BLOCK = _BLOCK
+#: Column holding a row's ordering block.
+BLOCK = "__block"
 _WITHIN = "__within"
 _BEFORE = "__before"
 
@@ -64,7 +64,7 @@ def order_bounds(df: DataFrame, order: str) -> tuple[int | None, int | None, int
 
 
 def with_order_block(df: DataFrame, order: str,
-                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     rows_per_block: int = DEFAULT_ROWS_PERBLOCK,
                      bounds: tuple[int | None, int | None, int] | None = None) -> tuple[DataFrame, int]:
     """Add a ``__block`` column: a monotone, range-based bucket of ``order``.
 
@@ -75,15 +75,15 @@ def with_order_block(df: DataFrame, order: str,
     """
     lo, hi, n = bounds if bounds is not None else _order_bounds(df, order)
     if not n or lo is None:
-        return df.withColumn(_BLOCK, F.lit(0).cast("long")), 1
+        return df.withColumn(BLOCK, F.lit(0).cast("long")), 1
     # At least one block per core once blocks stay reasonably large, so the
     # window and the work after it never run in a single task.
-    parallel = min(df.sparkSession.sparkContext.defaultParallelism, n // MIN_ROWS_PER_BLOCK)
+    parallel = min(df.sparkSession.sparkContext.defaultParallelism, n // MIN_ROWS_PERBLOCK)
     blocks = max(1, math.ceil(n / rows_per_block), parallel)
     width = max(1, (hi - lo) // blocks + 1)
     clamped = F.least(F.greatest(F.col(order), F.lit(lo)), F.lit(hi))
     block = F.floor((clamped - F.lit(lo)).cast("double") / F.lit(float(width))).cast("long")
-    return df.withColumn(_BLOCK, block), blocks
+    return df.withColumn(BLOCK, block), blocks
 
 
 def _frame(keys: Sequence[str], order: str, inclusive: bool):
@@ -158,7 +158,7 @@ _DEFAULTS = {"string": "", "integer": 0, "long": 0, "short": 0, "byte": 0, "doub
 def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
                       value: str | Column | None = None, keys: Sequence[str] = (),
                       inclusive: bool = True,
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      rows_per_block: int = DEFAULT_ROWS_PERBLOCK,
                       bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Add ``out``: the aggregate of ``value`` over earlier rows of the same key.
 
@@ -166,7 +166,7 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
     kept). With ``inclusive`` the row itself and every row before it in row
     order count; otherwise only rows with a strictly smaller ``order`` value.
     Keys are compared null-safely, so a null key is a group of its own.
-    ``bounds`` (min, max, count of ``order``) skips the bounds job when known.
+    ``bounds`` (as returned by ``order_bounds``) skips the bounds job when known.
     """
     if how not in AGGREGATES:
         raise ValueError(f"how must be one of {AGGREGATES}")
@@ -174,13 +174,13 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
     val = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
     blocked, blocks = with_order_block(df, order, rows_per_block, bounds)
     if blocks == 1:
-        within = _running(how, val, _frame(keys + [_BLOCK], order, inclusive))
-        return blocked.withColumn(out, within).drop(_BLOCK)
+        within = _running(how, val, _frame(keys + [BLOCK], order, inclusive))
+        return blocked.withColumn(out, within).drop(BLOCK)
     blocked, enc = encode_keys(blocked, keys)
-    part = enc + [_BLOCK]
+    part = enc + [BLOCK]
     within = _running(how, val, _frame(part, order, inclusive))
     summary = blocked.groupBy(*part).agg(_block_summary(how, val, order).alias("__total"))
-    bframe = Window.partitionBy(*enc).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    bframe = Window.partitionBy(*enc).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*part, _prefix_over_blocks(how, F.col("__total"), bframe).alias(_BEFORE))
     joined = blocked.withColumn(_WITHIN, within).join(prefix, on=part, how="left")
     if how == "list":
@@ -192,7 +192,7 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
 
 
 def running_sum(df: DataFrame, value: str | Column, *, order: str, out: str,
-                keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PERBLOCK) -> DataFrame:
     """Per-row running total of ``value`` per key, in ``order`` (row included).
 
     Nulls add nothing; a key whose values so far are all null has a null total.
@@ -202,21 +202,21 @@ def running_sum(df: DataFrame, value: str | Column, *, order: str, out: str,
 
 
 def running_count(df: DataFrame, *, order: str, out: str, keys: Sequence[str] = (),
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PERBLOCK) -> DataFrame:
     """Per-row occurrence number (1, 2, 3, ...) per key, in ``order``."""
     return running_aggregate(df, order=order, out=out, how="count", keys=keys,
                              rows_per_block=rows_per_block)
 
 
 def running_list(df: DataFrame, value: str | Column, *, order: str, out: str,
-                 keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                 keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PERBLOCK) -> DataFrame:
     """Per-row list of the key's values so far, in order, nulls and repeats kept."""
     return running_aggregate(df, order=order, out=out, how="list", value=value, keys=keys,
                              rows_per_block=rows_per_block)
 
 
 def max_before(df: DataFrame, value: str | Column, *, order: str, out: str,
-               keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PERBLOCK,
                bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
     """Largest ``value`` among rows with a strictly smaller ``order``; null for the first.
 
@@ -227,7 +227,7 @@ def max_before(df: DataFrame, value: str | Column, *, order: str, out: str,
 
 
 def count_windows(df: DataFrame, size: int, *, order: str, keys: Sequence[str] = (),
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = DEFAULT_ROWS_PERBLOCK) -> DataFrame:
     """Number rows per key in ``order`` and tag each with its count window.
 
     Adds ``row_no`` (1-based) and ``window_no`` (0-based; window k holds rows
