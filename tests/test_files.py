@@ -60,3 +60,19 @@ def test_tail_files_job_equals_direct_read(spark, data_root, folder):
     want = {(name, pos, f"{name}: {line}") for name, pos, line in _expected(joined)}
     got = {(r.file_name, r.byte_offset, r.value) for r in tail_files(spark, data).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resumable_ingest_is_feed_plus_file_lines(spark, data_root, folder):
+    from ebbflow.plans.files import resumable_ingest
+    data = f"{data_root}/{folder}"
+    feed = {("feed", None, r.line_id, r.value)
+            for r in spark.read.parquet(f"{data}/word_lines.parquet").collect()}
+    chunks = spark.read.parquet(f"{data}/file_appends.parquet").collect()
+    joined: dict[str, bytes] = {}
+    for r in sorted(chunks, key=lambda r: (r.file_name, r.byte_offset)):
+        joined[r.file_name] = joined.get(r.file_name, b"") + bytes(r.chunk)
+    files = {("file", name, pos, f"{name}: {line}") for name, pos, line in _expected(joined)}
+    got = [(r.source, r.file_name, r.position, r.value) for r in resumable_ingest(spark, data).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == feed | files
