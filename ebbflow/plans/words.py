@@ -63,7 +63,12 @@ def running_counts_from_totals(counts: DataFrame, word: str = "word",
         F.lit(0).cast("long"), F.floor((F.col(count) - 1) / RUNNING_SLICE).cast("long"))).alias("__s"))
     lo = F.col("__s") * RUNNING_SLICE + 1
     hi = F.least(F.col(count), (F.col("__s") + 1) * RUNNING_SLICE)
-    spread = slices.repartition(word, "__s")
+    # An explicit partition count: the slice table is tiny, and adaptive
+    # execution would otherwise coalesce it into a single expanding task.
+    spark = counts.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = slices.repartition(parts, word, "__s")
     return spread.select(F.col(word).alias("word"),
                          F.explode(F.sequence(lo, hi)).alias("running_count"))
 
