@@ -34,11 +34,16 @@ def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int
 
 def with_watermark_ts(df: DataFrame, *, event_time: str, order: str, delay_ms: int = 0,
                       out: str = "watermark",
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """As ``with_watermark_ms`` for a timestamp column; the watermark is a timestamp."""
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+    """As ``with_watermark_ms`` for a timestamp column; the watermark is a timestamp.
+
+    ``bounds`` of the order column may come from the raw table (one column
+    scan) when ``df`` is expensive to derive, such as parsed log lines.
+    """
     tmp = "__event_ms"
     df = df.withColumn(tmp, F.unix_micros(F.col(event_time)))
-    df = max_before(df, tmp, order=order, out=out, rows_per_block=rows_per_block)
+    df = max_before(df, tmp, order=order, out=out, rows_per_block=rows_per_block, bounds=bounds)
     return df.withColumn(out, F.timestamp_micros(F.col(out) - F.lit(delay_ms * 1000))).drop(tmp)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.times import window_label
 from ..operators.ingest import clean_traffic_log as _clean
 from ..operators.ingest import encode_traffic_log, traffic_log_rejects
+from ..operators.ordered import order_bounds
 from ..operators.windows import open_for, window_aggregate, with_watermark_ts
 from ..session import use_utc
 from ..sources.tables import read_table
@@ -39,9 +40,11 @@ def quarantine_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_traffic_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = _clean(_lines(spark, data_dir))
-    return with_watermark_ts(kept, event_time="event_time", order="line_id",
-                             delay_ms=TRAFFIC_DELAY_MS, out="watermark")
+    lines = _lines(spark, data_dir)
+    # block bounds from the raw line ids: one column scan, no parsing
+    bounds = order_bounds(lines, "line_id")
+    return with_watermark_ts(_clean(lines), event_time="event_time", order="line_id",
+                             delay_ms=TRAFFIC_DELAY_MS, out="watermark", bounds=bounds)
 
 
 def domain_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
