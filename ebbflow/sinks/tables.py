@@ -38,3 +38,20 @@ def write_fan_out(df: DataFrame, raw_path: str, result_path: str,
         result(cached).write.mode(mode).parquet(result_path)
     finally:
         cached.unpersist()
+
+
+def write_with_quarantine(checked: DataFrame, *, accepted: list, rejected: list, reason: str,
+                          table: str, quarantine: str, mode: str = "overwrite") -> None:
+    """Write a checked feed in one read: accepted rows to ``table``, the rest to ``quarantine``.
+
+    ``checked`` carries a ``reason`` column (null when the row is accepted),
+    as the ``*_checked`` ingest operators produce. It is persisted so the raw
+    input is read and parsed once for both writes; use it in ``foreachBatch``
+    to do the same per micro-batch.
+    """
+    cached = checked.persist()
+    try:
+        cached.where(cached[reason].isNull()).select(*accepted).write.mode(mode).parquet(table)
+        cached.where(cached[reason].isNotNull()).select(*rejected).write.mode(mode).parquet(quarantine)
+    finally:
+        cached.unpersist()

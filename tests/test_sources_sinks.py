@@ -55,3 +55,20 @@ def test_job_runner_lists_every_job():
     assert set(reference_sql()) <= set(jobs)
     assert {"tail_files", "resumable_ingest", "wall_clock_window_sums", "approx_distinct_words"} <= set(jobs)
     assert "merge_feed_and_files" not in jobs and "startup_counts" not in jobs
+
+
+def test_one_read_writes_table_and_quarantine(spark, tmp_path, data_root):
+    from ebbflow.operators.ingest import access_json_checked
+    from ebbflow.plans import access
+    from compare import normalise
+    from ebbflow.sinks.tables import write_with_quarantine
+    data = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{data}/access_lines.parquet")
+    write_with_quarantine(access_json_checked(lines), accepted=["line_id", "rec.*"],
+                          rejected=["line_id", "value", "reason"], reason="reason",
+                          table=str(tmp_path / "typed"), quarantine=str(tmp_path / "bad"))
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert normalise(typed.collect()) == normalise(access.ingest_access_json(spark, data).collect())
+    assert normalise(bad.collect()) == normalise(access.quarantine_access_lines(spark, data).collect())
+    assert typed.count() + bad.count() == lines.count()
