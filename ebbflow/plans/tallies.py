@@ -149,8 +149,8 @@ def wall_clock_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word sums per 5-second window of the engine's own clock at ingest.
 
     Rows are stamped with ``current_timestamp()`` as they are read, which is
-    what the live processing-time demos do; a batch run stamps one instant,
-    a stream one per micro-batch.
+    how a live processing-time job sees its input; a batch run stamps one
+    instant, a stream one per micro-batch.
     """
     rows = _keyed(_tallies(spark, data_dir)).withColumn("proc_ts", F.current_timestamp())
     out = window_aggregate(rows, keys=["word"], event_time=F.col("proc_ts"), size="5 seconds",
