@@ -5,12 +5,19 @@ the keys it changed. They are written to ``<table>/batch_id=<id>`` with
 overwrite, so replaying a batch after a restart rewrites the same folder.
 Readers take, per key, the row of the highest batch: one row per key at
 every moment.
+
+``compact`` writes the current rows up to a batch as a snapshot under
+``<table>.snapshots/upto=<id>``; readers then combine the newest snapshot with
+the batches after it, so reads stay proportional to the keys, not to the
+number of batches. Compaction only adds folders; old batch folders can be
+expired by the storage's retention rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +29,40 @@ def upsert_batches(table: str) -> Callable[[DataFrame, int], None]:
     return write_batch
 
 
-def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current state: per key, the values from the latest batch that changed it."""
-    df = spark.read.parquet(table)
+def _snapshots(table: str) -> str:
+    return f"{table.rstrip('/')}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    try:
+        snaps = spark.read.parquet(_snapshots(table))
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def _latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cols = [c for c in df.columns if c not in (*keys, "batch_id")]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("__v")
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols], F.col("batch_id")), F.col("batch_id")).alias("__v")
     return df.groupBy(*keys).agg(latest).select(*keys, "__v.*")
+
+
+def _current_with_batch(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    snapshot, upto = _latest_snapshot(spark, table)
+    updates = spark.read.parquet(table).where(F.col("batch_id") > upto)
+    rows = updates if snapshot is None else snapshot.unionByName(updates)
+    return _latest_per_key(rows, keys)
+
+
+def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """Current state: per key, the values from the latest batch that changed it."""
+    return _current_with_batch(spark, table, keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
+    """Snapshot the current rows up to the newest batch; returns that batch id."""
+    current = _current_with_batch(spark, table, keys)
+    upto = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    current.write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={upto}")
+    return upto
