@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import parallelism
+
 #: Default number of rows per ordering block; one block's window partition of
 #: one key must fit a task comfortably, with sort spilling beyond memory.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
@@ -78,7 +80,7 @@ def with_order_block(df: DataFrame, order: str,
         return df.withColumn(BLOCK, F.lit(0).cast("long")), 1
     # At least one block per core once blocks stay reasonably large, so the
     # window and the work after it never run in a single task.
-    parallel = min(df.sparkSession.sparkContext.defaultParallelism, n // MIN_ROWS_PER_BLOCK)
+    parallel = min(parallelism(df.sparkSession), n // MIN_ROWS_PER_BLOCK)
     blocks = max(1, math.ceil(n / rows_per_block), parallel)
     width = max(1, (hi - lo) // blocks + 1)
     clamped = F.least(F.greatest(F.col(order), F.lit(lo)), F.lit(hi))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import first_code_point
 from ..operators.tokens import count_tokens, route, tokenize
+from ..session import parallelism
 from ..sources.tables import read_table
 
 #: Tags of the token routing job, matched ignoring case.
@@ -66,8 +67,7 @@ def running_counts_from_totals(counts: DataFrame, word: str = "word",
     # An explicit partition count: the slice table is tiny, and adaptive
     # execution would otherwise coalesce it into a single expanding task.
     spark = counts.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = slices.repartition(parts, word, "__s")
     return spread.select(F.col(word).alias("word"),
                          F.explode(F.sequence(lo, hi)).alias("running_count"))

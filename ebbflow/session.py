@@ -44,7 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except (AttributeError, NotImplementedError):  # no local context (Spark Connect)
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Cores available to the session, or the shuffle partition count without a local context."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except (AttributeError, NotImplementedError):  # no local context (Spark Connect)
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
