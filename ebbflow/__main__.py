@@ -28,6 +28,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main() -> None:
+    """Parse the command line and run one job, or list the jobs."""
     parser = argparse.ArgumentParser(prog="ebbflow")
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -8,6 +8,7 @@ from .schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a raw table: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -33,6 +33,8 @@ _LOOK_BACK = 1 << 16
 
 
 class FileRange(InputPartition):
+    """One byte range ``[start, end)`` of one file, read by one task."""
+
     def __init__(self, folder: str, name: str, start: int, end: int):
         self.folder, self.name, self.start, self.end = folder, name, start, end
 
@@ -72,6 +74,8 @@ def read_range(folder: str, name: str, start: int, end: int,
 
 
 class TailFilesReader(DataSourceStreamReader):
+    """Offsets are file sizes; partitions are the new byte ranges of each file."""
+
     def __init__(self, options: dict[str, str]):
         self.folder = options["path"]
         self.pattern = options.get("pattern", "*")

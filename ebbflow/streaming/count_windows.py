@@ -19,6 +19,8 @@ from ..operators.ordered import running_count
 
 
 class GlobalCountWindows:
+    """``foreachBatch`` function numbering rows across batches into windows of ``size``."""
+
     def __init__(self, *, size: int, order: str, value: str, out: str, state: str):
         self.size, self.order, self.value = size, order, value
         self.out, self.state = out.rstrip("/"), state.rstrip("/")

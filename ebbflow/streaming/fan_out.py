@@ -21,6 +21,8 @@ from ..operators.ordered import running_sum
 
 
 class KeyedRunningTotals:
+    """``foreachBatch`` function: raw archive plus per-key running totals from one read."""
+
     def __init__(self, *, keys: Sequence[str], order: str, value: str, out_col: str,
                  keep: Sequence[str], raw: str, out: str, state: str,
                  where: str | None = None):

@@ -22,6 +22,8 @@ from ..operators.ordered import max_before
 
 
 class LateRowSplit:
+    """``foreachBatch`` function splitting each batch into on-time and late rows."""
+
     def __init__(self, *, event_time: str, order: str, delay_ms: int,
                  window_end: Callable[[Column], Column], on_time: str, late: str, state: str,
                  prepare: Callable[[DataFrame], DataFrame] | None = None):
