@@ -9,12 +9,14 @@ from ebbflow.operators.windows import session_totals, window_aggregate, with_wat
 
 
 def test_raw_tokens_follow_line_split_rules(spark):
+    # made-up word lines
     df = spark.createDataFrame([(1, "a,,b,,"), (2, ",,"), (3, "")], "line_id long, value string")
     got = sorted((r.line_id, r.pos, r.token) for r in tokenize(df, "raw").collect())
     assert got == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (3, 0, "")]
 
 
 def test_clean_and_upper_tokens_use_full_unicode_mapping(spark):
+    # a made-up line with mixed case, padding, a control character and a ligature
     df = spark.createDataFrame([(1, " İx ,\tStraße\x01, ,ﬁn")], "line_id long, value string")
     clean = [r.token for r in tokenize(df, "clean").orderBy("pos").collect()]
     assert clean == ["i̇x", "straße", "ﬁn"]
@@ -23,6 +25,7 @@ def test_clean_and_upper_tokens_use_full_unicode_mapping(spark):
 
 
 def test_traffic_lines_are_checked_strictly(spark):
+    # made-up CDN log lines, one per kind of defect
     lines = [
         (1, "s\tc\tE\t2026-03-03 00:01:14\tip\td.example\t12\t"),
         (2, "s\tc\tE\t2026-03-03 25:01:14\tip\td.example\t12\t"),
@@ -42,6 +45,7 @@ def test_traffic_lines_are_checked_strictly(spark):
 
 
 def test_access_json_reasons_and_defaults(spark):
+    # made-up access lines: unquoted keys, quoted numbers, truncation, junk
     lines = [
         (1, '  {os:"iOS",event:"startup","nu":"1","time":"5"}  '),
         (2, "{}"),
@@ -61,6 +65,7 @@ def test_access_json_reasons_and_defaults(spark):
 
 
 def test_sensor_lines(spark):
+    # made-up sensor readings with bad ids, times and temperatures
     lines = [(1, "1,1000,36.5"), (2, " 12,1000,NaN"), (3, "s3,1000,1"), (4, "4,1000.0,1"),
              (5, "5,1000,"), (6, "6,1000"), (7, "99999999999,-5,1,extra")]
     df = spark.createDataFrame(lines, "line_id long, value string")

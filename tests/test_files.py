@@ -24,6 +24,7 @@ def _expected(files: dict[str, bytes]):
 
 def test_chunks_cut_anywhere_give_whole_lines(spark):
     rnd = random.Random(11)
+    # made-up file contents: multi-byte characters, empty lines, carriage returns
     words = ["alpha", "über", "光谷", "x", "", "ß\r", "long" * 30]
     files = {}
     for name in ("0.txt", "1.txt", "2.txt"):

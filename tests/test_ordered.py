@@ -7,6 +7,7 @@ from ebbflow.operators.ordered import max_before, running_count, running_list, r
 
 
 def _rows(n=300, seed=7):
+    """Made-up keyed rows in arrival order."""
     rnd = random.Random(seed)
     rows = []
     for seq in range(1, n + 1):
