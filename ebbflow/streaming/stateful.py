@@ -27,16 +27,17 @@ class RunningFold(StatefulProcessor):
     """Emit, for every input row, the key's running sum (or count) so far.
 
     ``value`` None counts rows; otherwise nulls add nothing and the running
-    value stays null until a key has seen a non-null value.
+    value stays null until a key has seen a non-null value. State is kept
+    forever unless ``ttl_ms`` sets a time to live for idle keys.
     """
 
     def __init__(self, *, order: str, value: str | None, out: str, keep: Sequence[str],
-                 state_type: str = "bigint"):
+                 state_type: str = "bigint", ttl_ms: int | None = None):
         self.order, self.value, self.out, self.keep = order, value, out, list(keep)
-        self.state_type = state_type
+        self.state_type, self.ttl_ms = state_type, ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState("acc", f"acc {self.state_type}")
+        self.acc = handle.getValueState("acc", f"acc {self.state_type}", self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, self.order)
@@ -65,13 +66,18 @@ class RunningFold(StatefulProcessor):
 
 
 class RunningHistory(StatefulProcessor):
-    """Emit, for every input row, the key's list of values so far (nulls kept)."""
+    """Emit, for every input row, the key's list of values so far (nulls kept).
 
-    def __init__(self, *, order: str, value: str, out: str, keep: Sequence[str]):
+    Histories are never cut; ``ttl_ms`` optionally expires idle keys' lists.
+    """
+
+    def __init__(self, *, order: str, value: str, out: str, keep: Sequence[str],
+                 ttl_ms: int | None = None):
         self.order, self.value, self.out, self.keep = order, value, out, list(keep)
+        self.ttl_ms = ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.history = handle.getListState("history", "v string")
+        self.history = handle.getListState("history", "v string", self.ttl_ms)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, self.order)
