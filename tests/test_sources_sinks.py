@@ -72,3 +72,22 @@ def test_one_read_writes_table_and_quarantine(spark, tmp_path, data_root):
     assert normalise(typed.collect()) == normalise(access.ingest_access_json(spark, data).collect())
     assert normalise(bad.collect()) == normalise(access.quarantine_access_lines(spark, data).collect())
     assert typed.count() + bad.count() == lines.count()
+
+
+def test_batch_fan_out_writes_raw_rows_and_result(spark, tmp_path, data_root):
+    from compare import normalise
+    from ebbflow.operators.ordered import running_sum
+    from ebbflow.sinks.tables import write_fan_out
+    data = f"{data_root}/sf0.001"
+    orders = spark.read.parquet(f"{data}/order_events.parquet")
+
+    def totals(df):
+        rows = df.where(F.col("category").isNotNull() & F.col("amount").isNotNull())
+        return running_sum(rows, "amount", order="seq", out="running_total", keys=["category"]) \
+            .select("seq", "category", "amount", "running_total")
+
+    write_fan_out(orders, str(tmp_path / "raw"), str(tmp_path / "totals"), totals)
+    assert normalise(spark.read.parquet(str(tmp_path / "raw")).collect()) == normalise(orders.collect())
+    from ebbflow.plans.orders import category_running_totals
+    want = category_running_totals(spark, data)
+    assert normalise(spark.read.parquet(str(tmp_path / "totals")).collect()) == normalise(want.collect())
