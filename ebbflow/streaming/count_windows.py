@@ -32,8 +32,9 @@ class GlobalCountWindows:
             return None, 0
         try:
             meta = spark.read.parquet(f"{folder}/next").first()
-        except AnalysisException:
-            return None, 0
+        except AnalysisException as missing:
+            # batch b - 1 always writes its state before it commits
+            raise RuntimeError(f"state of batch {batch_id - 1} is missing under {self.state}") from missing
         rest = spark.read.parquet(f"{folder}/rows")
         return rest, int(meta["next_window_no"])
 

@@ -35,8 +35,9 @@ class KeyedRunningTotals:
             return None
         try:
             return batch.sparkSession.read.parquet(f"{self.state}/batch_id={batch_id - 1}")
-        except AnalysisException:
-            return None
+        except AnalysisException as missing:
+            # batch b - 1 always writes its totals before it commits
+            raise RuntimeError(f"totals of batch {batch_id - 1} are missing under {self.state}") from missing
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

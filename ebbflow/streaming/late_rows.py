@@ -36,8 +36,9 @@ class LateRowSplit:
             return None
         try:
             return batch.sparkSession.read.parquet(f"{self.state}/batch_id={batch_id - 1}").first()["max_us"]
-        except AnalysisException:
-            return None
+        except AnalysisException as missing:
+            # batch b - 1 always writes its maximum before it commits
+            raise RuntimeError(f"state of batch {batch_id - 1} is missing under {self.state}") from missing
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
