@@ -21,7 +21,11 @@ from ..operators.ordered import running_sum
 
 
 class KeyedRunningTotals:
-    """``foreachBatch`` function: raw archive plus per-key running totals from one read."""
+    """``foreachBatch`` function: raw archive plus per-key running totals from one read.
+
+    ``where`` selects the rows that get totals (all rows are archived); it must
+    leave the keys non-null, since carried totals are matched on key equality.
+    """
 
     def __init__(self, *, keys: Sequence[str], order: str, value: str, out_col: str,
                  keep: Sequence[str], raw: str, out: str, state: str,
