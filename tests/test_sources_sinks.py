@@ -91,3 +91,18 @@ def test_batch_fan_out_writes_raw_rows_and_result(spark, tmp_path, data_root):
     from ebbflow.plans.orders import category_running_totals
     want = category_running_totals(spark, data)
     assert normalise(spark.read.parquet(str(tmp_path / "totals")).collect()) == normalise(want.collect())
+
+
+def test_job_runner_writes_a_result(spark, tmp_path, data_root):
+    import os
+    import subprocess
+    import sys
+    out = tmp_path / "traffic_positions"
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    subprocess.run([sys.executable, "-m", "ebbflow", "traffic_feed_positions", f"{data_root}/sf0.001",
+                    str(out), "--master", "local[2]"], check=True, env=env, timeout=300,
+                   capture_output=True)
+    from ebbflow.plans.traffic import traffic_feed_positions
+    want = traffic_feed_positions(spark, f"{data_root}/sf0.001")
+    got = spark.read.parquet(str(out))
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
