@@ -106,3 +106,17 @@ def test_job_runner_writes_a_result(spark, tmp_path, data_root):
     want = traffic_feed_positions(spark, f"{data_root}/sf0.001")
     got = spark.read.parquet(str(out))
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_invalid_modes_are_rejected(spark):
+    import pytest
+
+    from ebbflow.operators.ordered import running_aggregate
+    from ebbflow.operators.tokens import tokenize
+    df = spark.createDataFrame([(1, "a")], "line_id long, value string")
+    with pytest.raises(ValueError):
+        tokenize(df, "sideways")
+    with pytest.raises(ValueError):
+        parse_delimited(df, [("a", "string")], on_error="ignore")
+    with pytest.raises(ValueError):
+        running_aggregate(df, order="line_id", out="x", how="median")
