@@ -1,14 +1,15 @@
 """Near-duplicate groups of documents by HyperMinHash banding and exact confirmation.
 
-A document is the set of its distinct word shingles. Each set is sketched into 128
+A document is the set of its distinct word shingles. Each set is sketched into 256
 buckets that keep only the leading-zero count and a few mantissa bits of their
 smallest hash. Bands of registers bring similar documents together; an estimate
 corrected for chance collisions of the short registers, then the exact similarity of
 the whole texts, decide about each link. Documents are linked transitively.
 
 Documents with equal sets are merged first. Inside a band's bucket, documents are
-compared with one random member rather than with each other; only documents that
-are still apart from the rest of their bucket after that meet all of its members.
+compared with one random member rather than with each other. Only documents that are
+still apart from the rest of their bucket after that meet all of its members: pair by
+pair in small buckets, and as a query set against blocks of members in large ones.
 """
 
 from __future__ import annotations
@@ -24,8 +25,12 @@ from ebbflow.llm.components import components
 from ebbflow.llm.storage import stored
 from ebbflow.llm.words import mix, word_hashes
 
-BUCKETS = 128
-ROWS_PER_BAND = 4
+BUCKETS = 256
+ROWS_PER_BAND = 6
+#: Buckets of up to this many documents are compared pair by pair.
+SMALL_BUCKET = 16
+#: Documents of a large group that are compared in one task, on either side.
+BLOCK_DOCUMENTS = 1000
 MANTISSA_BITS = 10
 #: Standard deviations by which an estimate may fall short before the exact check is spared.
 ESTIMATE_MARGIN = 5
@@ -81,8 +86,9 @@ def band_keys(own: np.ndarray) -> np.ndarray:
         filled = own > 0
         lender = _LENDERS[np.arange(BUCKETS), np.argmax(filled[_LENDERS], 1)]
         own = np.where(filled, own, own[lender] ^ np.uint16(1 << 15))
-    keys = np.arange(BUCKETS // ROWS_PER_BAND, dtype=np.uint64) + np.uint64(1)
-    for row in own.reshape(-1, ROWS_PER_BAND).T:
+    bands = BUCKETS // ROWS_PER_BAND
+    keys = np.arange(bands, dtype=np.uint64) + np.uint64(1)
+    for row in own[:bands * ROWS_PER_BAND].reshape(bands, ROWS_PER_BAND).T:
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
     return keys.view(np.int64)
 
@@ -138,6 +144,49 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                  .mapInArrow(check, "a long, b long"))
 
 
+def _links_to_apart(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links of the documents that are apart from their group's main component.
+
+    ``groups`` has ``(main, id, c)``: group, document and its component. Every document with
+    another component than ``main`` meets every document of the group, in tasks of one block of
+    either side. One link to each component is enough.
+    """
+    def linked(rows: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(rows["text"].combine_chunks(), size))
+        ids, parts = rows["id"].to_numpy(), rows["c"].to_numpy()
+        asks = rows["asks"].to_numpy()
+        members = np.flatnonzero(~asks)
+        sizes = np.array([len(sets[k]) for k in members], np.int64)
+        shingles = np.concatenate([sets[k] for k in members] or [np.zeros(0, np.uint64)])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], np.repeat(np.arange(len(members)), sizes)[order]
+        found = []
+        for k in np.flatnonzero(asks):
+            low, high = np.searchsorted(shingles, sets[k]), np.searchsorted(shingles, sets[k], "right")
+            count = high - low
+            at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common = np.bincount(owner[at], minlength=len(members))
+            near = 100 * common >= percent * (len(sets[k]) + sizes - common)
+            near = members[near & (parts[members] != parts[k])]
+            found += [(ids[k], ids[near[j]]) for j in np.unique(parts[near], return_index=True)[1]]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    apart = F.col("c") != F.col("main")
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK_DOCUMENTS), F.lit(1))
+    sizes = groups.groupBy("main").agg(blocks(F.count("*")).alias("blocks"),
+                                       blocks(F.count_if(apart)).alias("ask_blocks"))
+    rows = (groups.join(docs.select(F.col("doc_id").alias("id"), "text"), "id").join(sizes, "main"))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), (F.col(n) - 1).cast("int")))
+    columns = ("main", "id", "c", "text")
+    asks = rows.where(apart).select(*columns, F.lit(True).alias("asks"), own("ask_blocks").alias("i"),
+                                    every("blocks").alias("j"))
+    members = rows.select(*columns, F.lit(False).alias("asks"), own("blocks").alias("j"),
+                          every("ask_blocks").alias("i"))
+    return asks.unionByName(members).groupBy("main", "i", "j").applyInArrow(linked, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) by near-equal text.
 
@@ -169,15 +218,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = (shared.join(owner.withColumnRenamed("component", "c"), "id", "left")
                     .select("key", "id", F.coalesce("c", "id").alias("c")))
     placed = stored(placed, "placed")
-    main = (placed.groupBy("key", "c").agg(F.count("*").alias("n"))
-                  .groupBy("key").agg(F.max_by("c", F.struct("n", "c")).alias("main"), F.count("*").alias("n"))
-                  .where("n > 1").select("key", "main"))
-    apart = (placed.join(main, "key").where("c <> main")
-                   .select("key", F.col("id").alias("x"), F.col("c").alias("cx")))
-    rest = (apart.join(placed, "key").where("c <> cx")
-                 .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    divided = (placed.groupBy("key", "c").agg(F.count("*").alias("n"))
+                     .groupBy("key").agg(F.max_by("c", F.struct("n", "c")).alias("main"),
+                                         F.sum("n").alias("n"), F.count("*").alias("parts"))
+                     .where("parts > 1"))
+    divided = stored(placed.join(divided, "key").select("key", "id", "c", "main", "n"), "divided")
+    small = divided.where(F.col("n") <= SMALL_BUCKET).select("key", "id", "c")
+    rest = (small.select("key", F.col("id").alias("a"), F.col("c").alias("ca"))
+                 .join(small.select("key", F.col("id").alias("b"), F.col("c").alias("cb")), "key")
+                 .where("a < b and ca <> cb").select("a", "b").distinct()
                  .join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(_confirmed(rest, docs, shingle_words, percent))
+    large = divided.where(F.col("n") > SMALL_BUCKET).select("main", "id", "c").distinct()
+    links = (links.unionByName(_confirmed(rest, docs, shingle_words, percent))
+                  .unionByName(_links_to_apart(large, docs, shingle_words, percent)))
     owner = components(stored(links, "links"))
 
     owner = classes.join(owner.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
