@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.numbers import decimal_number, digits_only_long, signed_int, signed_long
-from ..functions.text import split_all
+from ..functions.text import split_all, split_drop_trailing
 from ..functions.times import parse_log_time
 
 # --------------------------------------------------------------------------
@@ -25,7 +25,7 @@ TRAFFIC_FIELDS = ("site", "country", "level", "time", "ip", "domain", "traffic")
 
 
 def _traffic_fields(value: Column) -> dict[str, Column]:
-    pieces = split_all(value, "\t")
+    pieces = split_drop_trailing(value, "\t")
     return {
         "n_pieces": F.size(pieces),
         "level": F.get(pieces, 2),
@@ -115,8 +115,14 @@ _ACCESS_READ_SCHEMA = StructType(
     [StructField(src, StringType()) for src, _ in ACCESS_JSON_FIELDS]
     + [StructField(_CORRUPT, StringType())])
 
-_JSON_OPTIONS = {
+_STRICT_JSON = {
     "allowUnquotedFieldNames": "true",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+_JSON_OPTIONS = {
+    **_STRICT_JSON,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
@@ -130,6 +136,18 @@ def _json_int(text: Column, kind: str) -> Column:
     return F.coalesce(whole.try_cast(kind), F.lit(0).cast(kind))
 
 
+def _one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, with nothing after it.
+
+    The parser stops at the end of the first value, so the text is also read as the only
+    element of an array and as the value of an outer object: what follows it breaks one of them.
+    """
+    outer = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")),
+                        f"value string, {_CORRUPT} string", _JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
+    return F.coalesce((F.size(listed) == 1) & outer[_CORRUPT].isNull() & outer["value"].isNotNull(), F.lit(False))
+
+
 def access_json_checked(lines: DataFrame, value: str = "value") -> DataFrame:
     """Parse each access line and attach ``rec`` (the typed record) and ``reason``.
 
@@ -146,7 +164,8 @@ def access_json_checked(lines: DataFrame, value: str = "value") -> DataFrame:
     df = lines.withColumn("__text", text) \
         .select("*", F.explode(F.array(parsed)).alias("__j"))
     is_object = (F.col("__j").isNotNull() & F.col(f"__j.{_CORRUPT}").isNull()
-                 & F.col("__text").startswith("{") & F.col("__text").endswith("}"))
+                 & F.col("__text").startswith("{") & F.col("__text").endswith("}")
+                 & _one_value(F.col("__text")))
     not_object = (F.col("__text").rlike(_JSON_SCALAR)
                   | (F.col("__text").startswith("[")
                      & F.from_json(F.col("__text"), "array<string>").isNotNull()))

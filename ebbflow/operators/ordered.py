@@ -15,7 +15,7 @@ table there. These operators instead cut the order column into range blocks:
 The summary table has at most keys x blocks rows; the number of blocks is
 derived from the row count and ``rows_per_block``, so its size is bounded by
 the data divided by the block size. Block bounds come from one small
-aggregate (min, max, count of the order column).
+aggregate (quantiles and count of the order column).
 """
 
 from __future__ import annotations
@@ -42,50 +42,58 @@ _BEFORE = "__before"
 AGGREGATES = ("sum", "count", "max", "list")
 
 
-#: Share of rows at each end of the order column left out when sizing blocks,
-#: so a few outliers (a far-future time, a stray position) cannot stretch the
-#: block width and pack everything else into one block.
-TAIL_SHARE = 0.001
+#: Quantiles of the order column that blocks are cut at, and their accuracy
+#: (a rank error of one in so many rows).
+CUTS, CUT_ACCURACY = 4096, 50_000
 
+#: Quantiles from the least to the largest value, and the number of rows.
+Bounds = tuple[list[int], int]
 
-def _order_bounds(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
-    q = F.percentile_approx(F.col(order), [TAIL_SHARE, 1 - TAIL_SHARE], 10_000)
-    row = df.agg(q.alias("q"), F.count(F.col(order)).alias("n")).first()
-    if not row["n"]:
-        return None, None, 0
-    return int(row["q"][0]), int(row["q"][1]), row["n"]
 
+def order_bounds(df: DataFrame, order: str) -> Bounds:
+    """Quantiles and row count of an order column: one small aggregate job."""
+    shares = [k / CUTS for k in range(CUTS + 1)]
+    row = df.agg(F.percentile_approx(F.col(order), shares, CUT_ACCURACY).alias("q"),
+                 F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.col(order)).alias("n")).first()
+    if not row["n"]:
+        return [], 0
+    return [int(row["lo"]), *(int(x) for x in row["q"][1:-1]), int(row["hi"])], row["n"]
 
-def order_bounds(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
-    """(low, high, count) of an order column: one small aggregate job.
 
-    ``low`` and ``high`` are its 0.1th and 99.9th percentiles, the range that
-    blocks are cut from; values outside fall into the first or last block.
-    """
-    return _order_bounds(df, order)
+def _last_at_most(values: list[int], x: Column) -> Column:
+    """Index of the last of the sorted ``values`` that isn't above ``x`` (0 if none): a binary search."""
+    steps = F.lit([1 << k for k in range(len(values).bit_length() - 1, -1, -1)])
+    known = F.lit(values)
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(known, at + step) <= x, at + step).otherwise(at))
 
 
-def with_order_block(df: DataFrame, order: str,
-                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                     bounds: tuple[int | None, int | None, int] | None = None) -> tuple[DataFrame, int]:
+def with_order_block(df: DataFrame, order: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     bounds: Bounds | None = None) -> tuple[DataFrame, int]:
     """Add a ``__block`` column: a monotone, range-based bucket of ``order``.
 
-    Returns the frame and the number of blocks. Blocks are equal-width ranges
-    of the bulk of the order column, sized so each holds about
-    ``rows_per_block`` rows when positions are dense; the thin tails are
-    clamped into the first and last block, which keeps blocks in order.
+    Returns the frame and the number of blocks. Blocks are cut at quantiles, so
+    each holds about ``rows_per_block`` rows whatever the gaps, bursts and outliers
+    of the order column. Beyond ``CUTS`` blocks, the range between two quantiles is
+    split evenly. Rows of one order value always share a block.
     """
-    lo, hi, n = bounds if bounds is not None else _order_bounds(df, order)
-    if not n or lo is None:
-        return df.withColumn(BLOCK, F.lit(0).cast("long")), 1
+    cuts, n = bounds if bounds is not None else order_bounds(df, order)
     # At least one block per core once blocks stay reasonably large, so the
     # window and the work after it never run in a single task.
     parallel = min(parallelism(df.sparkSession), n // MIN_ROWS_PER_BLOCK)
     blocks = max(1, math.ceil(n / rows_per_block), parallel)
-    width = max(1, (hi - lo) // blocks + 1)
-    clamped = F.least(F.greatest(F.col(order), F.lit(lo)), F.lit(hi))
-    block = F.floor((clamped - F.lit(lo)).cast("double") / F.lit(float(width))).cast("long")
-    return df.withColumn(BLOCK, block), blocks
+    if not n:
+        return df.withColumn(BLOCK, F.lit(0).cast("long")), 1
+    pieces = min(blocks, len(cuts) - 1)
+    starts = sorted({cuts[k * (len(cuts) - 1) // pieces] for k in range(pieces)})
+    split = math.ceil(blocks / pieces)
+    x = F.col(order)
+    block = _last_at_most(starts, x).cast("long")
+    if split > 1:
+        low, high = F.get(F.lit(starts), block.cast("int")), F.get(F.lit([*starts[1:], cuts[-1] + 1]), block.cast("int"))
+        part = F.floor((x - low).cast("double") / (high - low) * split)
+        block = block * split + F.least(F.greatest(part, F.lit(0)), F.lit(split - 1))
+    return df.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long")), len(starts) * split
 
 
 def _frame(keys: Sequence[str], order: str, inclusive: bool):
@@ -146,7 +154,15 @@ def encode_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     encoded = []
     for i, k in enumerate(keys):
         kind = df.schema[k].dataType
-        df = df.withColumn(f"__kv{i}", F.coalesce(F.col(k), F.lit(_DEFAULTS.get(kind.typeName(), "")).cast(kind))) \
+        if kind.typeName() in _DEFAULTS:
+            plain = F.coalesce(F.col(k), F.lit(_DEFAULTS[kind.typeName()]).cast(kind))
+        elif kind.typeName() == "binary":
+            plain = F.coalesce(F.hex(k), F.lit(""))
+        elif kind.typeName() in ("struct", "array", "map", "variant"):
+            plain = F.coalesce(F.to_json(k), F.lit(""))
+        else:  # within one type, equal text means equal values
+            plain = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        df = df.withColumn(f"__kv{i}", plain) \
             .withColumn(f"__kn{i}", F.col(k).isNull())
         encoded += [f"__kv{i}", f"__kn{i}"]
     return df, encoded
@@ -161,7 +177,7 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
                       value: str | Column | None = None, keys: Sequence[str] = (),
                       inclusive: bool = True,
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+                      bounds: Bounds | None = None) -> DataFrame:
     """Add ``out``: the aggregate of ``value`` over earlier rows of the same key.
 
     ``how`` is ``sum``, ``count``, ``max`` or ``list`` (values in order, nulls
@@ -219,7 +235,7 @@ def running_list(df: DataFrame, value: str | Column, *, order: str, out: str,
 
 def max_before(df: DataFrame, value: str | Column, *, order: str, out: str,
                keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-               bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+               bounds: Bounds | None = None) -> DataFrame:
     """Largest ``value`` among rows with a strictly smaller ``order``; null for the first.
 
     With a time column this is a zero-delay watermark as each row meets it.

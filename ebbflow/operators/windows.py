@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordered import BLOCK, DEFAULT_ROWS_PER_BLOCK, encode_keys, max_before, with_order_block
+from .ordered import BLOCK, DEFAULT_ROWS_PER_BLOCK, Bounds, encode_keys, max_before, with_order_block
 
 
 def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int = 0,
@@ -35,7 +35,7 @@ def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int
 def with_watermark_ts(df: DataFrame, *, event_time: str, order: str, delay_ms: int = 0,
                       out: str = "watermark",
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      bounds: tuple[int | None, int | None, int] | None = None) -> DataFrame:
+                      bounds: Bounds | None = None) -> DataFrame:
     """As ``with_watermark_ms`` for a timestamp column; the watermark is a timestamp.
 
     ``bounds`` of the order column may come from the raw table (one column
@@ -81,24 +81,9 @@ def window_aggregate(df: DataFrame, *, keys: Sequence[str], event_time: Column,
                       *[c for c in out.columns if c not in (*keys, "__w")])
 
 
-def session_aggregate(df: DataFrame, *, keys: Sequence[str], event_time: Column, gap: str,
-                      aggs: Sequence[Column]) -> DataFrame:
-    """Aggregate per key and session: a gap of more than ``gap`` starts a new one.
-
-    Rows exactly ``gap`` apart share a session; a session ends at its last row
-    plus the gap. Sessions are merged after a per-key sort, with partial
-    aggregates combined before the shuffle.
-    """
-    s = F.session_window(event_time, gap).alias("__s")
-    out = df.select("*", s).groupBy(*keys, "__s").agg(*aggs)
-    return out.select(*keys, F.col("__s.start").alias("session_start"),
-                      F.col("__s.end").alias("session_end"),
-                      *[c for c in out.columns if c not in (*keys, "__s")])
-
-
 def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
-               out: str = "session_id",
-               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+               out: str = "session_id", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               bounds: Bounds | None = None) -> DataFrame:
     """Tag each row with its session: a gap of more than ``gap`` starts a new one.
 
     ``time_col`` is an integral time (ms or us) and ``gap`` is in the same
@@ -113,10 +98,13 @@ def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
        over the key's earlier blocks, the last time before the block, whether
        the block's first time starts a session, and the latest start carried in;
     3. rows with no start of their own in the block take the carried start.
+
+    ``bounds`` of the time column may come from the raw table when ``df`` is
+    expensive to derive.
     """
     keys = list(keys)
     t = F.col(time_col)
-    blocked, blocks = with_order_block(df, time_col, rows_per_block)
+    blocked, _ = with_order_block(df, time_col, rows_per_block, bounds)
     blocked, enc = encode_keys(blocked, keys)
     part = enc + [BLOCK]
     w = Window.partitionBy(*part).orderBy(t)
@@ -142,8 +130,8 @@ def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
 
 
 def session_totals(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
-                   aggs: Sequence[Column],
-                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                   aggs: Sequence[Column], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                   bounds: Bounds | None = None) -> DataFrame:
     """Aggregate per key and session (see ``sessionize``).
 
     Output: keys, ``session_first`` and ``session_last`` (times of the first and
@@ -151,7 +139,7 @@ def session_totals(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: in
     are combined before the shuffle on (key, session).
     """
     tagged = sessionize(df, keys=keys, time_col=time_col, gap=gap, out="__session",
-                        rows_per_block=rows_per_block)
+                        rows_per_block=rows_per_block, bounds=bounds)
     out = tagged.groupBy(*keys, "__session").agg(
         F.min(time_col).alias("session_first"), F.max(time_col).alias("session_last"), *aggs)
     return out.drop("__session")

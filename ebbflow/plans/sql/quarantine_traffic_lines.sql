@@ -1,6 +1,6 @@
 -- Traffic lines that cannot be parsed, with the first reason found.
 WITH p AS (
-  SELECT line_id, "partition", "offset", value, string_split(value, chr(9)) AS f FROM traffic_lines
+  SELECT line_id, "partition", "offset", value, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM traffic_lines
 ), r AS (
   SELECT line_id, "partition", "offset", value,
     CASE

@@ -14,7 +14,7 @@ from ..functions.times import window_label
 from ..operators.count_windows import count_window_apply as _apply
 from ..operators.count_windows import count_window_reduce as _reduce
 from ..operators.count_windows import count_window_sums
-from ..operators.ordered import running_count, running_sum
+from ..operators.ordered import order_bounds, running_count, running_sum
 from ..operators.windows import (open_for, session_totals, tumbling_start_ms, window_aggregate,
                                  with_watermark_ms)
 from ..session import use_utc
@@ -110,7 +110,9 @@ def session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _keyed(_event_time_rows(spark, data_dir))
     rows = rows.where(open_for(F.col("ts_ms") + F.lit(SESSION_GAP_MS), F.col("watermark_ms")))
-    out = session_totals(rows, keys=["word"], time_col="ts_ms", gap=SESSION_GAP_MS,
+    # block bounds from the raw times, so the watermark plan runs once
+    bounds = order_bounds(read_table(spark, data_dir, "tallies"), "ts_ms")
+    out = session_totals(rows, keys=["word"], time_col="ts_ms", gap=SESSION_GAP_MS, bounds=bounds,
                          aggs=[F.min_by("ts_ms", "seq").alias("ts_ms"),
                                F.sum(_amount()).alias("total")])
     return out.select("ts_ms", "word", F.timestamp_millis("session_first").alias("session_start"),

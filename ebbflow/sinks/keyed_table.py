@@ -48,9 +48,13 @@ def _latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(latest).select(*keys, "__v.*")
 
 
-def _current_with_batch(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+def _current_with_batch(spark: SparkSession, table: str, keys: Sequence[str],
+                        last: int | None = None) -> DataFrame:
+    """Current rows; with ``last``, only batches up to that id count."""
     snapshot, upto = _latest_snapshot(spark, table)
     updates = spark.read.parquet(table).where(F.col("batch_id") > upto)
+    if last is not None:
+        updates = updates.where(F.col("batch_id") <= last)
     rows = updates if snapshot is None else snapshot.unionByName(updates)
     return _latest_per_key(rows, keys)
 
@@ -61,8 +65,12 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
 
 
 def compact(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
-    """Snapshot the current rows up to the newest batch; returns that batch id."""
-    current = _current_with_batch(spark, table, keys)
+    """Snapshot the current rows up to the newest batch; returns that batch id.
+
+    The batch id is read first, so a batch that lands meanwhile stays an update on
+    top of the snapshot.
+    """
     upto = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    current = _current_with_batch(spark, table, keys, last=upto)
     current.write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={upto}")
     return upto

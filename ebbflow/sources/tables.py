@@ -19,13 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Unbounded scan of one raw table's folder of Parquet files.
 
     New files dropped into the folder become new micro-batches; the source's
     file log in the query checkpoint makes a restart resume where it stopped.
     """
     reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(data_dir, name))

@@ -6,7 +6,7 @@ on arrival: the largest event time of all earlier rows (the maximum carried
 from earlier batches, and the blocked prefix maximum inside the batch), minus
 the delay. Rows whose window had closed go to ``<late>/batch_id=b`` with that
 watermark; the rest go to ``<on_time>/batch_id=b``. The carried maximum is
-saved under ``<state>/batch_id=b``; every write overwrites its batch folder, so
+saved under ``<state>/batch_id=b`` with the number of late rows; every write overwrites its batch folder, so
 a replayed batch gives the same split. Batches must arrive in feed order.
 """
 
@@ -59,7 +59,8 @@ class LateRowSplit:
             top = rows.agg(F.max("event_us").alias("m")).first()["m"]
             seen = [x for x in (carried, top) if x is not None]
             new_max = max(seen) if seen else None
-            batch.sparkSession.createDataFrame([(new_max,)], "max_us long") \
+            late = batch.sparkSession.read.parquet(f"{self.late}/batch_id={batch_id}").count()
+            batch.sparkSession.createDataFrame([(new_max, late)], "max_us long, late_rows long") \
                 .write.mode("overwrite").parquet(f"{self.state}/batch_id={batch_id}")
         finally:
             rows.unpersist()

@@ -28,16 +28,16 @@ class RunningFold(StatefulProcessor):
 
     ``value`` None counts rows; otherwise nulls add nothing and the running
     value stays null until a key has seen a non-null value. State is kept
-    forever unless ``ttl_ms`` sets a time to live for idle keys.
+    forever.
     """
 
     def __init__(self, *, order: str, value: str | None, out: str, keep: Sequence[str],
-                 state_type: str = "bigint", ttl_ms: int | None = None):
+                 state_type: str = "bigint"):
         self.order, self.value, self.out, self.keep = order, value, out, list(keep)
-        self.state_type, self.ttl_ms = state_type, ttl_ms
+        self.state_type = state_type
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState("acc", f"acc {self.state_type}", self.ttl_ms)
+        self.acc = handle.getValueState("acc", f"acc {self.state_type}")
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, self.order)
@@ -68,16 +68,14 @@ class RunningFold(StatefulProcessor):
 class RunningHistory(StatefulProcessor):
     """Emit, for every input row, the key's list of values so far (nulls kept).
 
-    Histories are never cut; ``ttl_ms`` optionally expires idle keys' lists.
+    Histories are never cut.
     """
 
-    def __init__(self, *, order: str, value: str, out: str, keep: Sequence[str],
-                 ttl_ms: int | None = None):
+    def __init__(self, *, order: str, value: str, out: str, keep: Sequence[str]):
         self.order, self.value, self.out, self.keep = order, value, out, list(keep)
-        self.ttl_ms = ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.history = handle.getListState("history", "v string", self.ttl_ms)
+        self.history = handle.getListState("history", "v string")
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows, self.order)
