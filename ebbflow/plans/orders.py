@@ -48,3 +48,24 @@ def city_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """First submission (smallest seq) of every order_id, all columns unchanged."""
     return first_per_key(_orders(spark, data_dir), ["order_id"], "seq")
+
+
+def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers, sales and refunds per day and city, with province and day subtotals.
+
+    An order counts once, as first submitted, and only with an amount. Every order is
+    repeated for its three levels and combined before the shuffle. ``level`` tells a
+    subtotal from a group whose province or city is null.
+    """
+    orders = first_per_key(_orders(spark, data_dir), ["order_id"], "seq").where(F.col("amount").isNotNull())
+    none = F.lit(None).cast("string")
+    level = lambda name, province, city: F.struct(
+        F.lit(name).alias("level"), province.alias("province"), city.alias("city"))
+    rows = orders.select(
+        F.to_date(F.timestamp_millis("create_ms")).alias("day"), "user_id", "amount",
+        F.inline(F.array(level("city", F.col("province"), F.col("city")),
+                         level("province", F.col("province"), none), level("day", none, none))))
+    total = lambda rows_of: F.coalesce(F.sum(F.when(rows_of, F.col("amount"))), F.lit(0.0))
+    return rows.groupBy("day", "level", "province", "city").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("buyers"),
+        total(F.col("amount") > 0).alias("sales"), total(F.col("amount") < 0).alias("refunds"))
