@@ -55,30 +55,33 @@ def _lower(texts: pa.Array) -> pa.Array:
 
 def best_labels(scores: np.ndarray, cost: float) -> np.ndarray:
     """The labelling of the rows of ``scores`` with the highest sum less ``cost`` per change."""
-    total, back = scores[0], np.zeros(scores.shape, np.int64)
-    own = np.arange(scores.shape[1])
-    for k in range(1, len(scores)):
-        best = int(total.argmax())
-        change = total[best] - cost > total
-        back[k] = np.where(change, best, own)
-        total = np.where(change, total[best] - cost, total) + scores[k]
-    labels = np.empty(len(scores), np.int64)
-    labels[-1] = total.argmax()
-    for k in range(len(scores) - 1, 0, -1):
-        labels[k - 1] = back[k, labels[k]]
-    return labels
+    rows = scores.tolist()
+    total, back = rows[0], []
+    for row in rows[1:]:
+        top = max(total)
+        changed = top - cost
+        back.append((total.index(top), [t < changed for t in total]))
+        total = [(changed if t < changed else t) + x for t, x in zip(total, row, strict=True)]
+    label = total.index(max(total))
+    labels = [label]
+    for best, change in reversed(back):
+        label = best if change[label] else label
+        labels.append(label)
+    return np.array(labels[::-1])
 
 
 def never_switches(scores: np.ndarray, best: int, cost: float) -> bool:
-    """Whether no stretch favours another language by over half the cost of a change.
+    """Whether the best labelling is surely ``best``, the language with the highest sum, throughout.
 
-    Then the best labelling is ``best`` throughout, as every stretch of another language
-    needs at least one change, and half a one more than it can gain.
+    That is so if no stretch of words favours another language by more than one change costs,
+    nor the best prefix and the best suffix for others together. Each stretch of another
+    language then costs at least as much in changes as it gains.
     """
     lead = np.cumsum(scores - scores[:, [best]], axis=0)
     least = np.minimum(np.minimum.accumulate(lead, axis=0), 0)
-    least = np.concatenate([np.zeros((1, scores.shape[1])), least[:-1]])
-    return bool((lead - least).max() <= cost / 2)
+    stretch = max((lead[1:] - least[:-1]).max(initial=0), lead[0].max())
+    ends = max(lead.max(), 0) + max((lead[-1] - least.min(0)).max(), 0)
+    return bool(max(stretch, ends) <= cost)
 
 
 class LanguageModel:
