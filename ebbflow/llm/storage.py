@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbflow.session import checkpoint_root
 
 
+def _shared_root(spark: SparkSession) -> str:
+    """The configured shared folder; a session in one process may do without and gets its own."""
+    context = spark.sparkContext
+    local = context.master.startswith("local") and not context.master.startswith("local-cluster")
+    if local and not spark.conf.get("spark.checkpoint.dir", None) and not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return checkpoint_root(spark)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder path of its own under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
