@@ -29,6 +29,8 @@ MAX_TRAINING_ROWS = 30_000
 THRESHOLD = 0.7
 #: Learnt terms at most; each must mark enough toxic documents, and do so clearly.
 MAX_TERMS, MIN_TOXIC_DOCUMENTS, MIN_DEVIATIONS = 20_000, 5, 6.0
+#: Share of toxic documents among all with a learnt term, from which the term counts as sure.
+SURE_SHARE = 0.9
 #: Words between an insult and a second-person word that still count as addressed.
 NEARBY_WORDS = 5
 #: Terms are whole words and their first bytes, so that inflected forms are learnt together.
@@ -53,8 +55,8 @@ def _contains(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def text_features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """A row of features for every text; ``terms`` are the sorted hashes of learnt terms."""
+def text_features(texts: pa.Array, terms: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A row of features for every text; ``terms`` are the sorted hashes of all and of sure learnt terms."""
     insults, persons = _hashes_of(INSULTS), _hashes_of(SECOND_PERSON)
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     count = lambda pattern: pc.count_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
@@ -65,7 +67,8 @@ def text_features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     for _, words, bounds in word_hashes(pc.utf8_lower(texts), False, PIECES):
         n = np.maximum(np.diff(bounds), 1)
         total = lambda mark: np.diff(np.concatenate([[0], np.cumsum(mark)])[bounds])
-        listed, learnt = _contains(insults, words[0]), _contains(terms, words).any(0)
+        listed = _contains(insults, words[0])
+        learnt, sure = (_contains(known, words).any(0) for known in terms)
         person = np.concatenate([[0], np.cumsum(_contains(persons, words[0]))])
         place = np.arange(words.shape[1])
         text = np.searchsorted(bounds, place, "right") - 1
@@ -73,11 +76,11 @@ def text_features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
                   - person[np.maximum(place - NEARBY_WORDS, bounds[text])])
         hits = listed | learnt
         rows.append(np.stack([total(listed), total(listed) / n, total(learnt), total(learnt) / n,
-                              total(hits & (around > 0)) / n, np.log(n)], 1))
-    return np.concatenate([np.concatenate(rows), style], 1) if rows else np.zeros((0, 9))
+                              total(sure), total(sure) / n, total(hits & (around > 0)) / n, np.log(n)], 1))
+    return np.concatenate([np.concatenate(rows), style], 1) if rows else np.zeros((0, 11))
 
 
-def features(text: Column, terms: np.ndarray) -> Column:
+def features(text: Column, terms: tuple[np.ndarray, np.ndarray]) -> Column:
     @F.arrow_udf("array<double>")
     def computed(texts: pa.Array) -> pa.Array:
         rows = text_features(texts, terms)
@@ -86,8 +89,11 @@ def features(text: Column, terms: np.ndarray) -> Column:
     return computed(text.cast("string"))
 
 
-def learn_terms(labelled: DataFrame) -> np.ndarray:
-    """Hashes of the terms that stand in far more toxic documents (text, toxic) than chance explains."""
+def learn_terms(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the terms that stand in far more toxic documents (text, toxic) than chance explains.
+
+    The second array holds those that hardly ever stand in others.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
@@ -101,15 +107,17 @@ def learn_terms(labelled: DataFrame) -> np.ndarray:
 
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < share < 1:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     spread = F.sqrt(F.col("n") * share * (1 - share))
     rows = (labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int"))
                     .mapInArrow(counted, "term long, n long, toxic long")
                     .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
                     .withColumn("deviations", (F.col("toxic") - F.col("n") * share) / spread)
                     .where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("deviations") >= MIN_DEVIATIONS))
-                    .orderBy(F.desc("deviations"), "term").limit(MAX_TERMS).select("term").collect())
-    return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
+                    .orderBy(F.desc("deviations"), "term").limit(MAX_TERMS)
+                    .select("term", F.col("toxic") >= SURE_SHARE * F.col("n")).collect())
+    hashes = lambda terms: np.sort(np.array(terms, np.int64).view(np.uint64))
+    return hashes([term for term, _ in rows]), hashes([term for term, sure in rows if sure])
 
 
 class ToxicityModel:
