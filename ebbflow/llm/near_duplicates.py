@@ -120,6 +120,15 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
+def _texts(docs: DataFrame, name: str) -> DataFrame:
+    """Ids and texts as columns ``name`` and ``text_name``.
+
+    With both columns renamed, every join with texts in one query has the same plan on this
+    side, and Spark shuffles the texts once for all of them.
+    """
+    return docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole texts are at least ``percent`` similar."""
     least = percent / 100 - ESTIMATE_MARGIN * (percent / 100 * (1 - percent / 100) / BUCKETS) ** 0.5
@@ -139,8 +148,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                     keep.append(100 * common >= percent * (small + large - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    text = lambda c: docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return (pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
+    return (pairs.join(_texts(docs, "a"), "a").join(_texts(docs, "b"), "b")
+                 .select("a", "b", "text_a", "text_b")
                  .mapInArrow(check, "a long, b long"))
 
 
@@ -152,7 +161,7 @@ def _links_to_apart(groups: DataFrame, docs: DataFrame, size: int, percent: int)
     either side. One link to each component is enough.
     """
     def linked(rows: pa.Table) -> pa.Table:
-        sets = list(shingle_sets(rows["text"].combine_chunks(), size))
+        sets = list(shingle_sets(rows["text_id"].combine_chunks(), size))
         ids, parts = rows["id"].to_numpy(), rows["c"].to_numpy()
         asks = rows["asks"].to_numpy()
         members = np.flatnonzero(~asks)
@@ -176,10 +185,10 @@ def _links_to_apart(groups: DataFrame, docs: DataFrame, size: int, percent: int)
     blocks = lambda n: F.greatest(F.ceil(n / BLOCK_DOCUMENTS), F.lit(1))
     sizes = groups.groupBy("main").agg(blocks(F.count("*")).alias("blocks"),
                                        blocks(F.count_if(apart)).alias("ask_blocks"))
-    rows = (groups.join(docs.select(F.col("doc_id").alias("id"), "text"), "id").join(sizes, "main"))
+    rows = groups.join(_texts(docs, "id"), "id").join(sizes, "main")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), (F.col(n) - 1).cast("int")))
-    columns = ("main", "id", "c", "text")
+    columns = ("main", "id", "c", "text_id")
     asks = rows.where(apart).select(*columns, F.lit(True).alias("asks"), own("ask_blocks").alias("i"),
                                     every("blocks").alias("j"))
     members = rows.select(*columns, F.lit(False).alias("asks"), own("blocks").alias("j"),
