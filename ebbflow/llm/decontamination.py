@@ -1,17 +1,16 @@
 """Benchmark passages inside corpus documents, found in spite of small edits.
 
-A random walk over the words of a window (the CGK embedding) turns edit distance
-into Hamming distance: at every step the current word is written out, and a random
-bit of that word decides whether the walk moves on, so two walks fall back into step
-soon after an edit. Sampling a few steps gives a hash that similar windows share;
-this is repeated with fresh walks. The walks begin at every word of a document and at
-every word of a benchmark item, so a shared hash also tells where the item-sized
-window lies. The window is then held against the item by exact word edit distance.
+An item of n words may differ from a passage by a limited number of word edits. Cut into
+one more piece than that, it keeps at least one piece unchanged, since an edit touches no
+more than one. So the pieces of all items are looked up at every word of a document, and a
+piece that is found tells where the item-sized window lies. The window is then held
+against the item by exact word edit distance. No passage within the limit is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,41 +21,30 @@ from pyspark.sql import functions as F
 from ebbflow.llm.storage import stored
 from ebbflow.llm.words import mix, word_hashes
 
-#: Steps of a random walk, and how many of them a hash samples.
-WALK_STEPS, SAMPLED_STEPS = 14, 8
-#: Random walks repeated with fresh bits, for recall.
-REPEATS = 5
-#: Words of the plain walk that always moves on; it finds every unchanged passage.
-#: Shorter items could match by chance and match nothing.
-MIN_ITEM_WORDS = 8
 #: Share of an item's words that edits may touch.
 MAX_EDITS = 0.2
+#: Items of fewer words would match by chance if edited, and only match unchanged.
+MIN_EDITED_WORDS = 8
 #: Items held in memory at once; a larger benchmark is searched block by block.
 ITEMS_PER_BLOCK = 20_000
 
 
-def walk_starts(words: np.ndarray) -> np.ndarray:
-    """Places where walks begin: half of all words, chosen by the word, with room for a walk."""
-    return np.flatnonzero(words[:max(len(words) - WALK_STEPS + 1, 0)] & np.uint64(1))
+def allowed_edits(n: int) -> int:
+    """Word edits by which a passage may differ from an item of ``n`` words."""
+    return int(MAX_EDITS * n) if n >= MIN_EDITED_WORDS else 0
 
 
-def walk_hashes(words: np.ndarray, starts: np.ndarray, repeat: int) -> np.ndarray:
-    """The sampled steps of one random walk from each of ``starts``."""
-    bits = mix(words + np.uint64(repeat * 0x632BE59BD9B4E019 % 2**64)).view(np.int64)
-    sampled = np.random.default_rng(repeat).permutation(WALK_STEPS - 1)[:SAMPLED_STEPS - 1] + 1
-    at, key = starts.copy(), words[starts]
-    for step in range(int(sampled.max())):
-        at += bits[at] >> step & 1
-        if step + 1 in sampled:
-            key = key * np.uint64(0x9E3779B97F4A7C15) + words[at]
-    return mix(key)
+def piece_bounds(n: int) -> list[int]:
+    """Bounds of the even pieces of an item of ``n`` words, one more than its allowed edits."""
+    pieces = allowed_edits(n) + 1
+    return [k * n // pieces for k in range(pieces + 1)]
 
 
-def plain_hashes(words: np.ndarray) -> np.ndarray:
-    """The walk of ``MIN_ITEM_WORDS`` steps that always moves on, from every word with room for it."""
-    n = max(len(words) - MIN_ITEM_WORDS + 1, 0)
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from every word with room for them."""
+    n = max(len(words) - length + 1, 0)
     key = words[:n].copy()
-    for step in range(1, MIN_ITEM_WORDS):
+    for step in range(1, length):
         key = key * np.uint64(0x9E3779B97F4A7C15) + words[step:step + n]
     return mix(key)
 
@@ -88,7 +76,7 @@ def nearest_window(places: dict[int, int], n: int, words: np.ndarray) -> tuple[i
 
 
 class ItemIndex:
-    """The walks of a block of benchmark items, sorted for lookup."""
+    """The pieces of a block of benchmark items, sorted for lookup."""
 
     def __init__(self, ids: list, texts: list[str | None]) -> None:
         self.ids: list = []
@@ -96,43 +84,36 @@ class ItemIndex:
         for first, words, bounds in word_hashes(pc.utf8_lower(pa.array(texts, pa.large_string())), False):
             for k in range(len(bounds) - 1):
                 own = words[bounds[k]:bounds[k + 1]]
-                if len(own) >= MIN_ITEM_WORDS:
+                if len(own):
                     self.ids.append(ids[first + k])
                     self.words.append(own.copy())
-        self.walks = []
         self.places = [word_places(w) for w in self.words]
-        every = [np.arange(max(len(w) - MIN_ITEM_WORDS + 1, 0)) for w in self.words]
-        some = [walk_starts(w) for w in self.words]
-        self.walks = [self._sorted([plain_hashes(w) for w in self.words], every)]
-        for repeat in range(REPEATS):
-            self.walks.append(self._sorted(
-                [walk_hashes(w, s, repeat) for w, s in zip(self.words, some, strict=True)], some))
-        self.shift = np.uint64(64 - min(max(16, int(len(self.walks[0][0]) * 64).bit_length()), 26))
-        self.seen = []
-        for key, _, _ in self.walks:
-            seen = np.zeros(1 << 64 - int(self.shift), bool)
-            seen[key >> self.shift] = True
-            self.seen.append(seen)
+        pieces: dict[int, list[tuple]] = {}
+        for item, words in enumerate(self.words):
+            for start, end in pairwise(piece_bounds(len(words))):
+                pieces.setdefault(end - start, []).append((run_hashes(words[start:end], end - start)[0], item, start))
+        self.pieces = {length: self._sorted(rows) for length, rows in pieces.items()}
 
     @staticmethod
-    def _sorted(keys: list[np.ndarray], starts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        key = np.concatenate([*keys, np.zeros(0, np.uint64)])
-        item = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-        offset = np.concatenate([*starts, np.zeros(0, np.int64)])
+    def _sorted(rows: list[tuple]) -> tuple:
+        """Keys in order with their item and offset, and which leading bits occur at all."""
+        key = np.array([r[0] for r in rows], np.uint64)
         order = np.argsort(key)
-        return key[order], item[order], offset[order]
+        shift = np.uint64(64 - min(max(16, (len(key) * 64).bit_length()), 26))
+        seen = np.zeros(1 << 64 - int(shift), bool)
+        seen[key >> shift] = True
+        return key[order], np.array([r[1:] for r in rows], np.int64)[order], shift, seen
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Rows ``(place in words, item, offset in item)`` of shared walks."""
-        found, starts = [], walk_starts(words)
-        for repeat, (key, item, offset) in enumerate(self.walks, -1):
-            own = plain_hashes(words) if repeat < 0 else walk_hashes(words, starts, repeat)
-            at = np.flatnonzero(self.seen[repeat + 1][own >> self.shift])
+        """Rows ``(place in words, item, offset in item)`` of shared pieces."""
+        found = [np.zeros((0, 3), np.int64)]
+        for length, (key, rows, shift, seen) in self.pieces.items():
+            own = run_hashes(words, length)
+            at = np.flatnonzero(seen[own >> shift])
             low, high = np.searchsorted(key, own[at]), np.searchsorted(key, own[at], "right")
             count = high - low
             row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            place = at if repeat < 0 else starts[at]
-            found.append(np.stack([np.repeat(place, count), item[row], offset[row]], 1))
+            found.append(np.column_stack([np.repeat(at, count), rows[row]]))
         return np.concatenate(found)
 
     def matches(self, texts: pa.Array) -> Iterator[list[dict]]:
@@ -146,14 +127,20 @@ class ItemIndex:
             reach = 0
             for k, (text, item, start) in enumerate(windows.tolist()):
                 n = len(self.words[item])
-                slack = int(MAX_EDITS * n) + 1
+                edits = allowed_edits(n)
+                slack = edits + 1
+                if item in found[text] and found[text][item][0] == 0:
+                    continue  # an earlier unchanged copy is the nearest window
                 if k and windows[k - 1, 0] == text and windows[k - 1, 1] == item and start < reach:
                     continue  # lies within the window just checked
                 reach = start + slack
                 low = max(start - slack, int(bounds[text]))
                 stretch = words[low:min(start + n + 2 * slack, int(bounds[text + 1]))]
-                distance, end = nearest_window(self.places[item], n, stretch)
-                if distance <= MAX_EDITS * n:
+                places = self.places[item]
+                if sum(map(places.__contains__, stretch.tolist())) < n - edits:
+                    continue  # too few words in common
+                distance, end = nearest_window(places, n, stretch)
+                if distance <= edits:
                     hit = (distance, low + end - int(bounds[text]), n)
                     found[text][item] = min(hit, found[text].get(item, hit))
             for own in found:
@@ -193,8 +180,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item: doc_id, item_id, edits (word edit distance of the
     nearest window), item_words, end_word (words of the document up to the window's end).
-    Letter case and punctuation don't count. Null and empty texts contain nothing, as does
-    any document if the benchmark is empty; repeated items and documents are each reported.
+    Letter case and punctuation don't count. Up to a fifth of an item's words may be edited;
+    items under ``MIN_EDITED_WORDS`` words must stand there unchanged. Null and empty texts
+    contain nothing, as does any document if the benchmark is empty; repeated items and
+    documents are each reported.
     """
     out = None
     docs = docs.select("doc_id", "text")

@@ -84,6 +84,20 @@ def test_benchmark_items_are_found_despite_edits(spark, documents):
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_short_benchmark_items_are_found_wherever_edits_fall():
+    items = [prose(300 + n, n) for n in range(1, 22)]
+    index = decontamination.ItemIndex(list(range(1, 22)), items)
+    texts, expected = [], []
+    for n, item in enumerate(items, 1):
+        for seed in range(30):
+            edits = seed % (n // 5 + 1) if n >= 8 else 0
+            texts.append(f"before it {edited(item, seed, edits)} after it")
+            expected.append((n, edits))
+    found = [{h["item_id"]: h["edits"] for h in own} for own in index.matches(pa.array(texts))]
+    assert [(n, own.get(n)) for (n, _), own in zip(expected, found, strict=True)] == expected
+    assert 7 not in {h["item_id"] for h in next(index.matches(pa.array([edited(items[6], 1, 1)])))}
+
+
 def test_edit_distance_equals_the_textbook_table():
     rng = random.Random(2)
     for _ in range(500):
