@@ -34,6 +34,22 @@ def test_declared_article_is_the_text(spark):
     assert len(got) == 4 and text == {1: "A & B\n\none two three\n\nfour five", 2: "", 3: "no markup"}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div class='content-sidebar-wrap'><main><p>a</main></div>", "a"),
+    ("<div class=widget><main><p>a</main></div>", "a"),
+    ("<form><div>menu</div><article><p>a<form>x</form></article></form>", "a"),
+    ("<main><form><article><p>a</article></form></main>", "a"),
+    ("<form><p>a<label>name</label></form>", "a"),
+    ("<article><div class='elementor-widget'><p>a</div><h2 id='social-impact'>b</h2><h2 id=social>c</h2></article>", "a b c"),
+    ("<article><p>a<div class='ad-banner x'>buy</div><div id=related><article>b</article></div></article>", "a"),
+    ("<article><p>a</article><div class=related><article>teaser</article></div>", "a"),
+])
+def test_only_side_matter_is_left_out(html, text):
+    lines = pages.page_lines(html)
+    declared = any(article for _, article in lines)
+    assert " ".join(t for t, article in lines if article or not declared) == text
+
+
 def test_lines_that_neighbours_share_go(spark):
     page = lambda k: f"<div>Site name</div><div>Story {k}</div><div>Tail {k}</div><div>Follow our site</div>"
     rows = [(k, f"http://a.org/news/{k}", page(k)) for k in range(6)] + [(9, "http://b.org/", page(9))]
