@@ -5,6 +5,7 @@ import math
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbflow.llm import chat, mixing, pages, sharding
 
@@ -60,6 +61,19 @@ def test_lines_that_neighbours_share_go(spark):
     assert pages.shared_lines(list("abcbdab"), list("bdcaba")) and len(pages.shared_lines(list("abcbdab"), list("bdcaba"))) == 4
 
 
+def test_pages_of_a_large_host_meet_their_neighbours(spark, monkeypatch):
+    """Menus of sections that hold four pages each, and pages without a url, over many blocks."""
+    monkeypatch.setattr(pages, "PAGES_PER_BLOCK", 10)
+    page = lambda k: f"<div>Menu {k // 4}</div><div>Story {k}</div>"
+    rows = [(k, f"http://a.org/{k // 4:03}/{k:03}" if k < 400 else None, page(k)) for k in range(440)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    near = pages._neighbours(pages._in_url_order(table.withColumn("lines", F.array("html"))), 1)
+    places = sorted((r.position, r.near) for r in near.collect())
+    assert [n for _, n in places] == [None if k in (0, 40) else places[k - 1][0] for k in range(440)]
+    got = {r.page_id: r.text for r in pages.main_text(table).collect()}
+    assert len(got) == 440 and all(got[k] == f"Story {k}" for k in range(440) if k % 4)
+
+
 def test_small_sources_repeat_up_to_the_limit(documents):
     rows = [(k, "w " * 9 + "w", "en", "big" if k < 400 else "small" if k < 500 else None) for k in range(520)]
     docs = documents([*rows, (999, None, None, "empty")])
