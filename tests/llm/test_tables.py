@@ -67,11 +67,22 @@ def test_pages_of_a_large_host_meet_their_neighbours(spark, monkeypatch):
     page = lambda k: f"<div>Menu {k // 4}</div><div>Story {k}</div>"
     rows = [(k, f"http://a.org/{k // 4:03}/{k:03}" if k < 400 else None, page(k)) for k in range(440)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
-    near = pages._neighbours(pages._in_url_order(table.withColumn("lines", F.array("html"))), 1)
-    places = sorted((r.position, r.near) for r in near.collect())
+    ordered = pages._in_url_order(table.withColumn("lines", F.array("html"))).withColumn("story", F.col("page_id"))
+    places = sorted((r.position, r.near) for r in pages._neighbours(ordered, 1, "near").collect())
     assert [n for _, n in places] == [None if k in (0, 40) else places[k - 1][0] for k in range(440)]
     got = {r.page_id: r.text for r in pages.main_text(table).collect()}
-    assert len(got) == 440 and all(got[k] == f"Story {k}" for k in range(440) if k % 4)
+    assert len(got) == 440 and all(got[k] == f"Story {k}" for k in range(440))
+
+
+def test_repeated_articles_stay_and_menus_go(spark):
+    """One article under many dates, exact copies of another, and pages of their own."""
+    page = lambda story, date: f"<div>Our menu</div><div>{date}</div><div>{story}</div><div>Follow our site</div>"
+    told = [("The same long story, told once more", f"Day {k}") for k in range(8)]
+    told += [("Another long story in exact copies", "Today")] * 4 + [(f"A story of its own, number {k}", f"Noon {k}") for k in range(4)]
+    rows = [(k, f"http://a.org/{k:02}", page(*t)) for k, t in enumerate(told)]
+    got = {r.page_id: r.text for r in pages.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"{date}\n\n{story}" for k, (story, date) in enumerate(told)}
 
 
 def test_small_sources_repeat_up_to_the_limit(documents):
