@@ -9,6 +9,7 @@ so blocks and parts of blocks can be read in parallel.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -36,14 +37,32 @@ BLOCK_SCHEMA = ("part int, block int, part_start long, n_ids long, doc_ids array
                 "checksum long")
 
 _PLAIN = re.compile("[A-Za-z]+")
+#: The normaliser and splitter under which a text's ids are those of its words in lower case.
+_WORD_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+_WORD_SPLITTER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "behavior": "Removed", "invert": True,
+     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
+
+def splits_into_words(tokenizer_file: str) -> bool:
+    """Whether a tokenizer drops white space and letter case, so that words can be encoded one by one."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        parts = json.load(file)
+    marks = [t["content"] for t in parts.get("added_tokens") or []]
+    return (parts.get("normalizer") == _WORD_NORMALIZER and parts.get("pre_tokenizer") == _WORD_SPLITTER
+            and all(re.fullmatch(r"<\|\w+\|>", m) for m in marks)
+            and not any(t[k] for t in parts.get("added_tokens") or [] for k in ("lstrip", "rstrip", "single_word")))
 
 
 class WordIds(dict):
     """Little-endian 32-bit ids of the pieces between spaces, filled as they are met.
 
-    The tokenizer drops white space and never joins text across it, so the ids of a
-    text are those of its pieces one after another. Plain ASCII words skip the
+    If the tokenizer drops white space and never joins text across it, the ids of a
+    text are those of its pieces one after another. Plain ASCII words then skip the
     normaliser and the splitter, which leave them as they are but for their case.
+    Any other tokenizer encodes every text whole, and nothing is remembered.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -51,6 +70,9 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_word = splits_into_words(tokenizer_file)
         self.model = self.tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
@@ -59,13 +81,17 @@ class WordIds(dict):
             ids = [t.id for t in self.model.tokenize(word.lower())]
             found = np.array(ids, "<u4").tobytes() + (self[piece[-1]] if word != piece else b"")
         else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            found = np.array(ids, "<u4").tobytes()
+            found = self._encoded(piece)
         if len(self) < KNOWN_WORDS:
             self[piece] = found
         return found
 
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def of_text(self, text: str | None) -> bytes:
+        if not self.by_word:
+            return self._encoded(text or "")
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 

@@ -121,10 +121,12 @@ def test_ids_survive_coding_from_any_checkpoint(n):
     assert (rans.decode(words, marks, table, n, n - n // 50, n) == ids[n - n // 50:]).all()
 
 
-def test_token_files_hold_what_the_tokenizer_gives(spark, documents, tmp_path):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_token_files_hold_what_the_tokenizer_gives(spark, documents, tmp_path, name):
     from tokenizers import Tokenizer
-    path = token_files.tokenizer_path()
-    texts = [*ODD, "It's 12,5% é don't", "Words, and more words.\r\nx y", prose(1, 3000)]
+    path = token_files.tokenizer_path(name)
+    assert token_files.splits_into_words(path) == name.startswith("word")
+    texts = [*ODD, "Hello  hello", "It's 12,5% é don't", "Words, and more words.\r\nx y", prose(1, 3000)]
     token_files.write_token_files(documents([(9 - k, t, "en", "s") for k, t in enumerate(texts)]), str(tmp_path / "t"), path)
     got = sorted(token_files.read_token_files(spark, str(tmp_path / "t")).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted(9 - k for k in range(len(texts)))
