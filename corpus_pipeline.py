@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbflow.llm.decontamination import decontaminate
 from ebbflow.llm.mixing import mix_sources
-from ebbflow.llm.near_duplicates import near_duplicates
+from ebbflow.llm.near_duplicates import without_near_duplicates
 from ebbflow.llm.storage import stored
 from ebbflow.llm.token_files import encoded_digests
 from ebbflow.llm.toxicity import without_toxic
@@ -24,8 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its five-word shingles."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,17 @@ def test_near_duplicates_equal_brute_force(documents, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(documents):
+    base, other, third = prose(1, 120), prose(2, 120), prose(3, 120)
+    rows = [(1, base), (5, edited(base, 1, 1)), (5, other), (6, other), (7, third), (7, third), (None, third),
+            (None, prose(4, 90)), (None, prose(4, 90)), (8, None), (9, "")]
+    docs = documents([(k, text, "en", "s") for k, text in rows])
+    got = near_duplicates.without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    expected = [(1, base), (5, other), (7, third), (None, prose(4, 90)), (8, None), (9, "")]
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_near_duplicates_of_nothing(documents):
     assert near_duplicates.near_duplicates(documents([])).collect() == []
 
