@@ -1,9 +1,9 @@
 """Placement of documents on a weighted tree of regions, racks and shards.
 
-Every shard draws a number for every document from a hash, scaled by its weight; a
-rack's draw is the least of its shards', a region's the least of its racks'. A document
-descends to the child with the least draw. A change of weights therefore moves documents
-only into or out of the subtrees whose weights change.
+Every shard draws a number for every document from a hash, scaled by its weight, and the
+least draw of all shards wins. Regions and racks only group the shards and don't affect the
+draw. A change of weights therefore moves documents only into or out of the shards whose
+weights change.
 """
 
 from __future__ import annotations
