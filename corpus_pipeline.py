@@ -8,6 +8,7 @@ written as token files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbflow.llm.decontamination import decontaminate
 from ebbflow.llm.mixing import mix_sources
@@ -38,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Written as token files; returns each document's place, length and checksum in them."""
-    return encoded_digests(spark, docs)
+    """Written as token files in shuffled order; returns each document's place, length and checksum in them."""
+    return encoded_digests(spark, docs, order=F.xxhash64("doc_id", F.monotonically_increasing_id()))
 
 
 STAGES = [

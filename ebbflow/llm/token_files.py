@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbflow.llm import rans
@@ -152,15 +152,18 @@ _ARROW_BLOCK = pa.schema([
     ("checksum", pa.int64())])
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
+                      order: Column | None = None) -> None:
     """Tokenise ``docs`` (doc_id, text) and write their ids to the new folder ``path``.
 
-    Documents lie in ascending doc_id order, each followed by ``end_id``. A null text
+    Documents lie in ascending doc_id order, or in that of ``order`` if given, each followed by ``end_id``. A null text
     is empty and holds only the end id; rows that repeat a doc_id stay side by side, and
     a null doc_id comes first. Other columns are ignored. No rows give an empty folder.
     """
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-         .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    by = "doc_id" if order is None else "place"
+    (docs.select(*columns, *([] if order is None else [order.alias(by)]))
+         .repartitionByRange(by).sortWithinPartitions(by).select("doc_id", "text")
          .mapInArrow(lambda batches: encode_blocks(batches, tokenizer_file, end_id), BLOCK_SCHEMA)
          .write.option("parquet.block.size", 16 << 20).option("compression", "none").parquet(path))
 
@@ -222,8 +225,8 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_digests(spark, spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-def encoded_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def encoded_digests(spark: SparkSession, docs: DataFrame, order: Column | None = None) -> DataFrame:
     """Write the token files of ``docs`` to a new shared folder and read their digests back."""
     path = run_folder(spark, "token-files")
-    write_token_files(docs, path, tokenizer_path())
+    write_token_files(docs, path, tokenizer_path(), order=order)
     return token_digests(spark, path)

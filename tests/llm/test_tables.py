@@ -124,6 +124,15 @@ def test_one_more_shard_takes_rows_only_into_itself(documents, monkeypatch):
     assert sharding.shard_documents(documents([]), 3).collect() == []
 
 
+@pytest.mark.skipif(not importlib.util.find_spec("corpus_pipeline"), reason="the pipeline script isn't there")
+def test_repeats_of_a_document_are_spread_over_the_token_files(spark, documents):
+    import corpus_pipeline
+    docs = documents([(k % 50, f"text {k % 50}", "en", "s") for k in range(100)])
+    got = [r.doc_id for r in sorted(corpus_pipeline.encode(spark, docs, "").collect(), key=lambda r: r.start)]
+    assert sorted(got) == sorted(k % 50 for k in range(100))
+    assert sum(a == b for a, b in zip(got, got[1:], strict=False)) < 10
+
+
 @pytest.mark.skipif(not importlib.util.find_spec("corpus_pipeline"), reason="the pipeline script isn't there")
 def test_pipeline_runs_on_odd_tables(spark, data_root):
     import corpus_pipeline
