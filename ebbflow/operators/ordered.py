@@ -14,8 +14,8 @@ table there. These operators instead cut the order column into range blocks:
 
 The summary table has at most keys x blocks rows; the number of blocks is
 derived from the row count and ``rows_per_block``, so its size is bounded by
-the data divided by the block size. Block bounds come from one small
-aggregate (quantiles and count of the order column).
+the data divided by the block size. Block bounds come from small aggregates
+that count the rows in ranges of the order column.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from ..session import parallelism
 #: one key must fit a task comfortably, with sort spilling beyond memory.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 #: Blocks are not split below this size just to use more cores.
-MIN_ROWS_PER_BLOCK = 10_000
+MIN_ROWS_PER_BLOCK = 1 << 18
 
 #: Column holding a row's ordering block.
 BLOCK = "__block"
@@ -42,28 +42,67 @@ _BEFORE = "__before"
 AGGREGATES = ("sum", "count", "max", "list")
 
 
-#: Quantiles of the order column that blocks are cut at, and their accuracy
-#: (a rank error of one in so many rows).
-CUTS, CUT_ACCURACY = 4096, 50_000
+#: Ranges that the order column is counted in at once, as a power of two.
+RANGE_BITS = 12
+#: Up to this many blocks are told apart by plain comparisons.
+FEW_BLOCKS = 64
 
-#: Quantiles from the least to the largest value, and the number of rows.
-Bounds = tuple[list[int], int]
+#: The first order value of every block, in order.
+Bounds = list[int]
 
 
-def order_bounds(df: DataFrame, order: str) -> Bounds:
-    """Quantiles and row count of an order column: one small aggregate job."""
-    shares = [k / CUTS for k in range(CUTS + 1)]
-    row = df.agg(F.percentile_approx(F.col(order), shares, CUT_ACCURACY).alias("q"),
-                 F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.col(order)).alias("n")).first()
-    if not row["n"]:
-        return [], 0
-    return [int(row["lo"]), *(int(x) for x in row["q"][1:-1]), int(row["hi"])], row["n"]
+def _ranges(df: DataFrame, x: Column, full: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """``(least value, largest value, rows)`` of the finer ranges of the ranges in ``full``, in order."""
+    bits = max(4, RANGE_BITS - len(full).bit_length() + 1)
+    # a range's values share their leading bits; the next ones tell finer ranges apart
+    shifts = [max(0, (high - low).bit_length() - bits) for low, high in full]
+    at = _last_at_most([low for low, _ in full], x)
+    rows = (df.withColumn("__at", at).where(x.between(full[0][0], F.get(_longs([high for _, high in full]), "__at")))
+              .groupBy("__at", F.call_function("shiftright", x, F.get(_longs(shifts), "__at").cast("int")))
+              .agg(F.min(x), F.max(x), F.count(F.lit(1))).collect())
+    return sorted((int(row[2]), int(row[3]), row[4]) for row in rows)
+
+
+def order_bounds(df: DataFrame, order: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Bounds:
+    """Where to cut an order column so that no block has more than ``rows_per_block`` rows.
+
+    One small aggregate job counts the rows; further ones count them in ranges, if there is
+    more than one block to cut. A range with too many rows is counted again in finer
+    ranges, so gaps, bursts and outliers don't matter. Rows of one order value always share a
+    block, however many they are.
+    """
+    x = F.col(order)
+    low, high, n = df.agg(F.min(x), F.max(x), F.count(x)).first()
+    # Use all cores once blocks stay reasonably large.
+    size = min(rows_per_block, max(MIN_ROWS_PER_BLOCK, math.ceil(n / parallelism(df.sparkSession))))
+    if n <= size:
+        return [int(low)] if n else []
+    full, ranges = [(int(low), int(high))], []
+    while full:
+        found = _ranges(df, x, full)
+        # blocks are filled from whole ranges, which must therefore be small
+        full = [(a, b) for a, b, rows in found if rows > size // 2 and a < b]
+        ranges += [r for r in found if r[2] <= size // 2 or r[0] == r[1]]
+    bounds, filled = [], 0
+    for start, _, rows in sorted(ranges):
+        if not filled or filled + rows > size:
+            bounds.append(start)
+            filled = 0
+        filled += rows
+    return bounds
+
+
+def _longs(values: list[int]) -> Column:
+    """An array literal, passed as one text however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
 def _last_at_most(values: list[int], x: Column) -> Column:
-    """Index of the last of the sorted ``values`` that isn't above ``x`` (0 if none): a binary search."""
+    """Index of the last of the sorted ``values`` that isn't above ``x`` (0 if none)."""
+    if len(values) <= FEW_BLOCKS:
+        return F.greatest(sum((F.when(x >= v, 1).otherwise(0) for v in values), F.lit(-1)), F.lit(0))
     steps = F.lit([1 << k for k in range(len(values).bit_length() - 1, -1, -1)])
-    known = F.lit(values)
+    known = _longs(values)
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         F.get(known, at + step) <= x, at + step).otherwise(at))
 
@@ -72,28 +111,11 @@ def with_order_block(df: DataFrame, order: str, rows_per_block: int = DEFAULT_RO
                      bounds: Bounds | None = None) -> tuple[DataFrame, int]:
     """Add a ``__block`` column: a monotone, range-based bucket of ``order``.
 
-    Returns the frame and the number of blocks. Blocks are cut at quantiles, so
-    each holds about ``rows_per_block`` rows whatever the gaps, bursts and outliers
-    of the order column. Beyond ``CUTS`` blocks, the range between two quantiles is
-    split evenly. Rows of one order value always share a block.
+    Returns the frame and the number of blocks. ``bounds`` (as returned by ``order_bounds``)
+    skips the jobs that find them. Rows without an order value are in the first block.
     """
-    cuts, n = bounds if bounds is not None else order_bounds(df, order)
-    # At least one block per core once blocks stay reasonably large, so the
-    # window and the work after it never run in a single task.
-    parallel = min(parallelism(df.sparkSession), n // MIN_ROWS_PER_BLOCK)
-    blocks = max(1, math.ceil(n / rows_per_block), parallel)
-    if not n:
-        return df.withColumn(BLOCK, F.lit(0).cast("long")), 1
-    pieces = min(blocks, len(cuts) - 1)
-    starts = sorted({cuts[k * (len(cuts) - 1) // pieces] for k in range(pieces)})
-    split = math.ceil(blocks / pieces)
-    x = F.col(order)
-    block = _last_at_most(starts, x).cast("long")
-    if split > 1:
-        low, high = F.get(F.lit(starts), block.cast("int")), F.get(F.lit([*starts[1:], cuts[-1] + 1]), block.cast("int"))
-        part = F.floor((x - low).cast("double") / (high - low) * split)
-        block = block * split + F.least(F.greatest(part, F.lit(0)), F.lit(split - 1))
-    return df.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long")), len(starts) * split
+    bounds = order_bounds(df, order, rows_per_block) if bounds is None else bounds
+    return df.withColumn(BLOCK, _last_at_most(bounds, F.col(order)).cast("long")), max(1, len(bounds))
 
 
 def _frame(keys: Sequence[str], order: str, inclusive: bool):

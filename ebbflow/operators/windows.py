@@ -99,12 +99,19 @@ def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
        the block's first time starts a session, and the latest start carried in;
     3. rows with no start of their own in the block take the carried start.
 
+    A table that fits one block needs the first step alone.
+
     ``bounds`` of the time column may come from the raw table when ``df`` is
     expensive to derive.
     """
     keys = list(keys)
     t = F.col(time_col)
-    blocked, _ = with_order_block(df, time_col, rows_per_block, bounds)
+    blocked, blocks = with_order_block(df, time_col, rows_per_block, bounds)
+    if blocks == 1:
+        w = Window.partitionBy(*keys, BLOCK).orderBy(t)
+        before = F.max(t).over(w.rangeBetween(Window.unboundedPreceding, -1))
+        starts = blocked.withColumn("__start", F.when(before.isNull() | ((t - before) > F.lit(gap)), t))
+        return starts.withColumn(out, F.max("__start").over(w)).drop(BLOCK, "__start")
     blocked, enc = encode_keys(blocked, keys)
     part = enc + [BLOCK]
     w = Window.partitionBy(*part).orderBy(t)

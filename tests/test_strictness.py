@@ -33,15 +33,18 @@ def test_numbers_are_whole_texts(spark):
     assert rejects == {1: "bad_traffic", 2: "short_line", 3: "bad_traffic"}
 
 
-@pytest.mark.parametrize("shape", ["dense", "gaps", "bursts"])
+@pytest.mark.parametrize("shape", ["dense", "gaps", "bursts", "outliers", "many"])
 def test_blocks_are_balanced_and_ordered(spark, shape):
     ids = F.col("id")
     seq = {"dense": ids, "gaps": ids + F.floor(ids / 5000) * 10**12,
-           "bursts": F.when(ids % 10 == 0, ids * 10**6).otherwise(ids + 10**9)}[shape]
-    df, _ = ordered.with_order_block(spark.range(20_000).select(seq.cast("long").alias("seq")), "seq", 500)
+           "bursts": F.when(ids % 10 == 0, ids * 10**6).otherwise(ids + 10**9),
+           "outliers": F.when(ids == 7, -2**63).when(ids == 8, 2**63 - 1).otherwise(ids), "many": ids * 3}[shape]
+    rows, size = (200_000, 20) if shape == "many" else (20_000, 500)
+    df, count = ordered.with_order_block(spark.range(rows).select(seq.cast("long").alias("seq")), "seq", size)
     blocks = df.groupBy(ordered.BLOCK).agg(F.count("*").alias("n"), F.min("seq").alias("lo"),
                                            F.max("seq").alias("hi")).orderBy(ordered.BLOCK).collect()
-    assert max(b.n for b in blocks) <= 1000
+    assert max(b.n for b in blocks) <= size
+    assert rows / size <= len(blocks) == count <= 2 * rows / size + 2
     assert all(a.hi < b.lo for a, b in zip(blocks, blocks[1:], strict=False))
 
 
