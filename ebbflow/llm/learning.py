@@ -13,5 +13,16 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 
 
 def training_rows(labelled: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of ``labelled`` that aren't held out, chosen by a hash of doc_id."""
-    return labelled.where(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    """At most ``most`` rows of ``labelled`` that aren't held out, one for each doc_id.
+
+    They are chosen by a hash of doc_id. The ids are chosen alone and then sent to the rows, so that
+    only the chosen rows are moved, however long their texts are. Rows without doc_id are left out.
+    """
+    ids = (labelled.select("doc_id").where(~held_out() & F.col("doc_id").isNotNull())
+                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct())
+    return rows_of(labelled, ids)
+
+
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each row of ``ids`` (doc_id and other columns), which must be few."""
+    return docs.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])

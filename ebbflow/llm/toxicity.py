@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm.learning import held_out, training_rows
+from ebbflow.llm.learning import held_out, rows_of, training_rows
 from ebbflow.llm.storage import stored
 from ebbflow.llm.words import word_hashes
 
@@ -27,8 +27,8 @@ from ebbflow.llm.words import word_hashes
 MAX_TRAINING_ROWS = 30_000
 #: Documents with this score or more are toxic.
 THRESHOLD = 0.7
-#: Learnt terms at most; each must mark enough toxic documents, and do so clearly.
-MAX_TERMS, MIN_TOXIC_DOCUMENTS, MIN_DEVIATIONS = 20_000, 5, 6.0
+#: A learnt term must mark so many toxic documents, and do so clearly.
+MIN_TOXIC_DOCUMENTS, MIN_DEVIATIONS = 5, 6.0
 #: Share of toxic documents among all with a learnt term, from which the term counts as sure.
 SURE_SHARE = 0.9
 #: Words between an insult and a second-person word that still count as addressed.
@@ -114,7 +114,6 @@ def learn_terms(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
                     .withColumn("deviations", (F.col("toxic") - F.col("n") * share) / spread)
                     .where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("deviations") >= MIN_DEVIATIONS))
-                    .orderBy(F.desc("deviations"), "term").limit(MAX_TERMS)
                     .select("term", F.col("toxic") >= SURE_SHARE * F.col("n")).collect())
     hashes = lambda terms: np.sort(np.array(terms, np.int64).view(np.uint64))
     return hashes([term for term, _ in rows]), hashes([term for term, sure in rows if sure])
@@ -131,7 +130,7 @@ class ToxicityModel:
         gets the share of toxic rows.
         """
         rows = training_rows(labels.where("toxic is not null").select("doc_id", "toxic"), MAX_TRAINING_ROWS)
-        rows = docs.select("doc_id", "text").join(rows, "doc_id").withColumn(
+        rows = rows_of(docs.select("doc_id", "text"), rows).withColumn(
             "part", F.pmod(F.xxhash64("text", F.lit("part")), F.lit(5)))
         rows = stored(rows.repartition(8), "toxicity-training")
         self.terms = learn_terms(rows.where("part < 2"))
