@@ -118,10 +118,12 @@ def with_order_block(df: DataFrame, order: str, rows_per_block: int = DEFAULT_RO
     return df.withColumn(BLOCK, _last_at_most(bounds, F.col(order)).cast("long")), max(1, len(bounds))
 
 
-def _frame(keys: Sequence[str], order: str, inclusive: bool):
-    w = Window.partitionBy(*keys).orderBy(F.col(order))
+def _frame(keys: Sequence[str], order: str, inclusive: bool, ties: Sequence[str] = ()):
+    w = Window.partitionBy(*keys).orderBy(F.col(order), *ties)
     if inclusive:
         return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if ties:
+        return w.rowsBetween(Window.unboundedPreceding, -1)
     # Strictly smaller positions; equal positions (redelivered copies) are
     # not "before" each other.
     return w.rangeBetween(Window.unboundedPreceding, -1)
@@ -197,7 +199,7 @@ _DEFAULTS = {"string": "", "integer": 0, "long": 0, "short": 0, "byte": 0, "doub
 
 def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
                       value: str | Column | None = None, keys: Sequence[str] = (),
-                      inclusive: bool = True,
+                      inclusive: bool = True, ties: Sequence[str] = (),
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                       bounds: Bounds | None = None) -> DataFrame:
     """Add ``out``: the aggregate of ``value`` over earlier rows of the same key.
@@ -205,7 +207,8 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
     ``how`` is ``sum``, ``count``, ``max`` or ``list`` (values in order, nulls
     kept). With ``inclusive`` the row itself and every row before it in row
     order count; otherwise only rows with a strictly smaller ``order`` value.
-    Keys are compared null-safely, so a null key is a group of its own.
+    ``ties`` are columns that put rows of one ``order`` value in order and must tell them
+    apart. Keys are compared null-safely, so a null key is a group of its own.
     ``bounds`` (as returned by ``order_bounds``) skips the bounds job when known.
     """
     if how not in AGGREGATES:
@@ -214,11 +217,11 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
     val = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
     blocked, blocks = with_order_block(df, order, rows_per_block, bounds)
     if blocks == 1:
-        within = _running(how, val, _frame(keys + [BLOCK], order, inclusive))
+        within = _running(how, val, _frame(keys + [BLOCK], order, inclusive, ties))
         return blocked.withColumn(out, within).drop(BLOCK)
     blocked, enc = encode_keys(blocked, keys)
     part = enc + [BLOCK]
-    within = _running(how, val, _frame(part, order, inclusive))
+    within = _running(how, val, _frame(part, order, inclusive, ties))
     summary = blocked.groupBy(*part).agg(_block_summary(how, val, order).alias("__total"))
     bframe = Window.partitionBy(*enc).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(*part, _prefix_over_blocks(how, F.col("__total"), bframe).alias(_BEFORE))
@@ -256,14 +259,14 @@ def running_list(df: DataFrame, value: str | Column, *, order: str, out: str,
 
 
 def max_before(df: DataFrame, value: str | Column, *, order: str, out: str,
-               keys: Sequence[str] = (), rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-               bounds: Bounds | None = None) -> DataFrame:
-    """Largest ``value`` among rows with a strictly smaller ``order``; null for the first.
+               keys: Sequence[str] = (), ties: Sequence[str] = (),
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bounds: Bounds | None = None) -> DataFrame:
+    """Largest ``value`` among rows with a strictly smaller ``order`` (or ``ties``); null for the first.
 
     With a time column this is a zero-delay watermark as each row meets it.
     """
     return running_aggregate(df, order=order, out=out, how="max", value=value, keys=keys,
-                             inclusive=False, rows_per_block=rows_per_block, bounds=bounds)
+                             inclusive=False, ties=ties, rows_per_block=rows_per_block, bounds=bounds)
 
 
 def count_windows(df: DataFrame, size: int, *, order: str, keys: Sequence[str] = (),

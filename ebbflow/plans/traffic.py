@@ -7,12 +7,12 @@ traffic value are used; the rest are filtered or quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import window_label
 from ..operators.ingest import clean_traffic_log as _clean
-from ..operators.ingest import encode_traffic_log, traffic_log_rejects
+from ..operators.ingest import encode_traffic_log, traffic_log_checked, traffic_log_rejects
 from ..operators.ordered import order_bounds
 from ..operators.windows import open_for, window_aggregate, with_watermark_ts
 from ..session import use_utc
@@ -79,6 +79,53 @@ def traffic_feed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("next_offset", F.col("last_offset") + 1)
 
 
+def traffic_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of arrival, how many lines were rejected, filtered, late or counted.
+
+    Each hour is a batch of the live job, whose watermark is the largest time of all earlier
+    batches less 10 s. Lines are first counted per batch and window, so the watermarks come
+    from that small table, not from another pass over the lines.
+    """
+    checked = traffic_log_checked(_lines(spark, data_dir))
+    outcome = F.when(F.col("reason").isNotNull(), "rejected").when(~F.col("kept"), "filtered").otherwise("kept")
+    rows = checked.select(F.date_trunc("hour", "arrival_ts").alias("batch_start"), outcome.alias("outcome"),
+                          F.when(outcome == "kept", F.col("event_time")).alias("event_time"))
+    window_end = F.date_trunc("minute", "event_time") + F.expr(f"interval {TRAFFIC_WINDOW}")  # null for lines without a time
+    counts = rows.groupBy("batch_start", "outcome", window_end.alias("window_end")).agg(
+        F.count(F.lit(1)).alias("lines"), F.max("event_time").alias("latest"))
+    earlier = Window.orderBy(F.unix_seconds("batch_start")).rangeBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("watermark", F.max("latest").over(earlier) - F.expr(f"interval {TRAFFIC_DELAY_MS // 1000} seconds"))
+    is_open = open_for(F.col("window_end"), F.col("watermark"))
+    went = F.col("outcome")
+    total = lambda test: F.coalesce(F.sum(F.when(test, F.col("lines"))), F.lit(0))
+    return counts.groupBy("batch_start").agg(
+        F.sum("lines").alias("lines"), total(went == "rejected").alias("rejected"), total(went == "filtered").alias("filtered"),
+        total((went == "kept") & ~is_open).alias("late"), total((went == "kept") & is_open).alias("counted"),
+        F.max("watermark").alias("watermark"))
+
+
+#: Slots of a day for capacity planning, and the rank of the slot value that bills the day (the top 5% are set aside).
+PEAK_SLOT, SLOTS_PER_DAY, BILLED_RANK = "5 minutes", 288, 15
+
+
+def domain_peak_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain and day: total traffic, the busiest five minutes, and the 95th percentile of all slots.
+
+    Slots without lines count as zero. Only the filled ones are gathered, at most 288 numbers for a
+    domain and day, after lines are summed.
+    """
+    slot = F.window("event_time", PEAK_SLOT).start
+    slots = _clean(_lines(spark, data_dir)).groupBy("domain", slot.alias("slot")).agg(F.sum("traffic").alias("traffic"))
+    days = slots.groupBy("domain", F.to_date("slot").alias("day")).agg(
+        F.sum("traffic").alias("total"), F.max("traffic").alias("peak"),
+        F.max_by("slot", F.struct("traffic", -F.unix_seconds("slot"))).alias("busiest"),
+        F.sort_array(F.collect_list("traffic"), asc=False).alias("values"))
+    # on a day without traffic the first of the equal slots is midnight's
+    start = F.when(F.col("peak") > 0, F.col("busiest")).otherwise(F.col("day").cast("timestamp"))
+    return days.select("domain", "day", "total", "peak", start.alias("peak_start"),
+                       F.coalesce(F.get("values", F.lit(BILLED_RANK - 1)), F.lit(0)).alias("p95"))
+
+
 def publish_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hits encoded as tab-terminated log lines, ready to publish."""
     use_utc(spark)

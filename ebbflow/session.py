@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC times and adaptive query execution, so
@@ -40,12 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and lineage cuts.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder) so a
-    cluster's configured shared storage is used; never a machine-local default.
+    cluster's configured shared storage is used. Only a session that runs in one
+    process may do without and gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
+            master = spark.sparkContext.master
+            if not root and master.startswith("local") and not master.startswith("local-cluster"):
+                spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+                root = spark.sparkContext.getCheckpointDir()
         except (AttributeError, NotImplementedError):  # no local context (Spark Connect)
             root = None
     if not root:
