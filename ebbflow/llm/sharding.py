@@ -1,9 +1,9 @@
 """Placement of documents on a weighted tree of regions, racks and shards.
 
-Every shard draws a number for every document from a hash, scaled by its weight, and the
-least draw of all shards wins. Regions and racks only group the shards and don't affect the
-draw. A change of weights therefore moves documents only into or out of the shards whose
-weights change.
+A document descends the tree: at each level every child draws a number for it from a hash,
+scaled by the weight of all shards below, and the least draw wins. A change of weights therefore
+moves documents only into or out of the subtrees whose weights change, and within those. A shard that
+is added later gets a region of its own, so it takes documents only into itself.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ DOCUMENTS_PER_BLOCK = 50_000
 
 
 def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 3) -> Tree:
-    """A tree of ``shards`` equal shards; one more shard is always appended at the end."""
+    """A tree of ``shards`` equal shards."""
     tree: Tree = {}
     for shard in range(shards):
         rack = shard // shards_per_rack
@@ -27,17 +27,30 @@ def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 3)
     return tree
 
 
-def place(key: Column, tree: Tree) -> Column:
-    """The shard of ``tree`` that ``key`` belongs to. A null key is a key like any other."""
-    def draw(shard: int, weight: float) -> Column:
-        share = (F.xxhash64(key, F.lit(shard)).bitwiseAND((1 << 53) - 1) + 1) / F.lit(2.0 ** 53)
-        return F.struct((-F.log(share) / weight).alias("draw"), F.lit(shard).alias("shard"))
+def with_shard(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
+    """``tree`` and one more shard, in a region of its own."""
+    return {**tree, f"region-of-{shard}": {f"rack-of-{shard}": {shard: weight}}}
 
-    least = lambda children: children[0] if len(children) == 1 else F.least(*children)
-    regions = [least([least([draw(s, w) for s, w in rack.items() if w > 0])
-                      for rack in racks.values() if any(w > 0 for w in rack.values())])
-               for racks in tree.values() if any(w > 0 for rack in racks.values() for w in rack.values())]
-    return least(regions)["shard"]
+
+def _weight(tree: dict | float) -> float:
+    return sum(map(_weight, tree.values())) if isinstance(tree, dict) else tree
+
+
+def place(key: Column, tree: dict) -> Column:
+    """The shard of ``tree`` that ``key`` descends to. A null key is a key like any other."""
+    children = [(name, below) for name, below in tree.items() if _weight(below) > 0]
+
+    def draw(number: int, name: str | int, below: dict | float) -> Column:
+        share = (F.xxhash64(key, F.lit(name)).bitwiseAND((1 << 53) - 1) + 1) / F.lit(2.0 ** 53)
+        return F.struct((-F.log(share) / _weight(below)).alias("draw"), F.lit(number).alias("child"))
+
+    draws = [draw(k, name, below) for k, (name, below) in enumerate(children)]
+    child = (F.least(*draws) if len(draws) > 1 else draws[0])["child"]
+    found = [place(key, below) if isinstance(below, dict) else F.lit(name) for name, below in children]
+    places = F.when(child == 0, found[0])
+    for k, shard in enumerate(found[1:], 1):
+        places = places.when(child == k, shard)
+    return places
 
 
 def number_within(rows: DataFrame, count: int) -> DataFrame:
@@ -67,7 +80,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     rows = docs.select("doc_id", (F.octet_length(data) + 8).cast("long").alias("size"),
                        F.crc32(data).alias("text_crc32"), F.lit("key").alias("law"),
                        place(F.col("doc_id"), even_tree(shards)).alias("shard"),
-                       place(F.col("doc_id"), even_tree(shards + 1)).alias("grown_shard"))
+                       place(F.col("doc_id"), with_shard(even_tree(shards), shards)).alias("grown_shard"))
     return number_within(rows, docs.count()).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 

@@ -141,3 +141,15 @@ def test_pipeline_runs_on_odd_tables(spark, data_root):
         docs = stage(spark, docs, f"{data_root}/odd")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert docs.count() > 0
+
+
+def test_a_weight_moves_documents_only_within_its_subtree(spark):
+    """Shares follow the weights at every level, and a heavier rack leaves the others' documents apart."""
+    tree = {"a": {"r": {0: 1.0, 1: 3.0}, "s": {2: 2.0}}, "b": {"t": {3: 2.0}, "u": {4: 4.0, 5: 0.0}}}
+    heavier = {"a": tree["a"], "b": {"t": {3: 2.0}, "u": {4: 4.0, 5: 3.0}}}
+    keys = spark.range(6000).select("id", sharding.place(F.col("id"), tree).alias("old"),
+                                    sharding.place(F.col("id"), heavier).alias("new")).collect()
+    for shard, weight in enumerate([1, 3, 2, 2, 4]):
+        assert abs(sum(k.old == shard for k in keys) / 6000 - weight / 12) < 0.03
+    moved = [(k.old, k.new) for k in keys if k.old != k.new]
+    assert moved and all(new in (3, 4, 5) for _, new in moved)
