@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.llm.components import components
@@ -252,19 +252,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, any others) with one row of each near-duplicate group.
 
-    The row with the smallest doc_id stays. Rows are told apart by doc_id and text together, so
-    different texts that share a doc_id, or have none, are judged on their own; of rows that
-    are equal in both, one stays.
+    The row with the smallest doc_id stays. Rows are numbered first, so those that share a doc_id or have
+    none are each judged by their own text. Rows without words all stay.
     """
-    key = F.xxhash64("doc_id", F.col("text").cast("string")).alias("key")
-    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, percent)
-    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"]
-    kept = (groups.join(docs.select(key, "doc_id").distinct(), "key")
-                  .groupBy("component_id").agg(first.alias("key")).select("key"))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), key).join(kept, "key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"),
+                              F.struct(*(docs[c] for c in docs.columns)).alias("row")), "numbered")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle_words, percent)
+    groups = groups.select(F.col("doc_id").alias("number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))["number"]
+    kept = (groups.join(rows.select("number", "row.doc_id"), "number")
+                  .groupBy("component_id").agg(first.alias("number")).select("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
