@@ -25,6 +25,8 @@ from ebbflow.llm.words import mix, word_hashes
 MAX_EDITS = 0.2
 #: Items of fewer words would match by chance if edited, and only match unchanged.
 MIN_EDITED_WORDS = 8
+#: Items of fewer words stand in many documents by chance and tell nothing; ``decontaminate`` leaves them out.
+MIN_TELLING_WORDS = 4
 #: Items held in memory at once; a larger benchmark is searched block by block.
 ITEMS_PER_BLOCK = 20_000
 
@@ -196,11 +198,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that contain a benchmark item."""
+    """``docs`` with all its columns, without the documents that contain a benchmark item.
+
+    Items under ``MIN_TELLING_WORDS`` words don't count here; ``contaminated`` reports them too.
+    """
     first = True
     for contains in matchers(benchmark):
         docs = docs if first else stored(docs, "cleaned")
-        docs, first = docs.where(F.size(contains(F.col("text").cast("string"))) == 0), False
+        docs, first = docs.where(~F.exists(
+            contains(F.col("text").cast("string")), lambda hit: hit["item_words"] >= MIN_TELLING_WORDS)), False
     return docs
 
 
