@@ -1,16 +1,17 @@
 """Benchmark passages inside corpus documents, found in spite of small edits.
 
-An item of n words may differ from a passage by a limited number of word edits. Cut into
-one more piece than that, it keeps at least one piece unchanged, since an edit touches no
-more than one. So the pieces of all items are looked up at every word of a document, and a
-piece that is found tells where the item-sized window lies. The window is then held
-against the item by exact word edit distance. No passage within the limit is missed.
+A random walk reads a passage word by word. At each step it stays or moves on, by a bit drawn for the
+step and the word it stands on, so walks over two versions of a passage soon fall into step again
+after an edit: few edits become few places at which the walks differ (the CGK embedding of edit distance
+into Hamming distance). The words at a few sampled steps make a key, and versions that differ at few
+steps share one of several such keys almost surely. Walks begin at every word of a document and of
+each item. A shared key tells where the item-sized window lies, which is then held against the item by
+exact word edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,19 @@ MIN_EDITED_WORDS = 8
 #: Items of fewer words stand in many documents by chance and tell nothing; ``decontaminate`` leaves them out.
 MIN_TELLING_WORDS = 4
 #: Items held in memory at once; a larger benchmark is searched block by block.
-ITEMS_PER_BLOCK = 20_000
+ITEMS_PER_BLOCK = 5_000
+
+#: Random walks from every word, the most steps of one, and the sampled steps that make its key.
+WALKS, STEPS, SAMPLED = 24, 12, 6
+#: Words that a key must hold; a walk may linger on one, and fewer words stand everywhere by chance.
+KEY_WORDS = 4
+#: Sampled steps after which a walk ends unless a walk over an item began alike.
+BEGINNING = 3
+
+_SAMPLES = [sorted(np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False).tolist())
+            for walk in range(WALKS)]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SEEDS = np.arange(1, WALKS + 1, dtype=np.uint64) * _STEP
 
 
 def allowed_edits(n: int) -> int:
@@ -36,21 +49,65 @@ def allowed_edits(n: int) -> int:
     return int(MAX_EDITS * n) if n >= MIN_EDITED_WORDS else 0
 
 
-def piece_bounds(n: int) -> list[int]:
-    """Bounds of the even pieces of an item of ``n`` words, one more than its allowed edits."""
-    pieces = allowed_edits(n) + 1
-    return [k * n // pieces for k in range(pieces + 1)]
-
-
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from every word with room for them."""
     n = max(len(words) - length + 1, 0)
     key = words[:n].copy()
     for step in range(1, length):
-        key = key * np.uint64(0x9E3779B97F4A7C15) + words[step:step + n]
+        key = key * _STEP + words[step:step + n]
     return mix(key)
 
 
+def walk_keys(words: np.ndarray, walk: int, begun: KeySet | None = None) -> tuple[np.ndarray, ...]:
+    """Take one of the random walks from every word: its first and last place, beginning and key.
+
+    Walks whose beginning is not in ``begun`` are left out, as are those with too few words.
+    """
+    samples = _SAMPLES[walk]
+    start = at = np.arange(len(words))
+    words = np.append(words, np.zeros(STEPS, np.uint64))
+    draws = mix(words + _SEEDS[walk])
+    last, seen = np.full(len(at), -1), np.zeros(len(at), np.int8)
+    key = beginning = np.full(len(at), walk, np.uint64)
+    for step in range(samples[-1] + 1):
+        if step in samples:
+            key = key * _STEP + words[at]
+            seen = seen + (at != last)
+            last = at
+        if step == samples[BEGINNING - 1]:
+            beginning = key
+            if begun is not None:
+                alive = np.flatnonzero(begun.may_hold(key))
+                start, at, last, seen, key = (x[alive] for x in (start, at, last, seen, key))
+                beginning = key
+        at = at + (draws[at] >> np.uint64(step) & np.uint64(1)).view(np.int64)
+    told = seen >= KEY_WORDS
+    return start[told], last[told], beginning[told], key[told]
+
+
+class KeySet:
+    """Sorted keys, each with a row of numbers, and which leading bits occur among them."""
+
+    def __init__(self, keys: np.ndarray, rows: np.ndarray | None = None) -> None:
+        order = np.argsort(keys)
+        self.keys, self.rows = keys[order], None if rows is None else rows[order]
+        self.shift = np.uint64(64 - min(max(16, (len(keys) * 16).bit_length()), 26))
+        self.leading = np.zeros(1 << 64 - int(self.shift), bool)
+        self.leading[keys >> self.shift] = True
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """False where a key surely isn't in the set."""
+        return self.leading[keys >> self.shift]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``keys`` of those in the set, each with a row of the set."""
+        at = np.flatnonzero(self.may_hold(keys))
+        low, high = np.searchsorted(self.keys, keys[at]), np.searchsorted(self.keys, keys[at], "right")
+        count = high - low
+        row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(at, count), self.rows[row]
+
+
 def word_places(item: np.ndarray) -> dict[int, int]:
     """For every word of an item, the places where it stands, as bits."""
     places: dict[int, int] = {}
@@ -78,7 +135,10 @@ def nearest_window(places: dict[int, int], n: int, words: np.ndarray) -> tuple[i
 
 
 class ItemIndex:
-    """The pieces of a block of benchmark items, sorted for lookup."""
+    """The walk keys of a block of benchmark items, sorted for lookup.
+
+    Items that must stand unchanged are looked up as whole word sequences.
+    """
 
     def __init__(self, ids: list, texts: list[str | None]) -> None:
         self.ids: list = []
@@ -90,42 +150,49 @@ class ItemIndex:
                     self.ids.append(ids[first + k])
                     self.words.append(own.copy())
         self.places = [word_places(w) for w in self.words]
-        pieces: dict[int, list[tuple]] = {}
+        whole: dict[int, list[int]] = {}
         for item, words in enumerate(self.words):
-            for start, end in pairwise(piece_bounds(len(words))):
-                pieces.setdefault(end - start, []).append((run_hashes(words[start:end], end - start)[0], item, start))
-        self.pieces = {length: self._sorted(rows) for length, rows in pieces.items()}
-
-    @staticmethod
-    def _sorted(rows: list[tuple]) -> tuple:
-        """Keys in order with their item and offset, and which leading bits occur at all."""
-        key = np.array([r[0] for r in rows], np.uint64)
-        order = np.argsort(key)
-        shift = np.uint64(64 - min(max(16, (len(key) * 64).bit_length()), 26))
-        seen = np.zeros(1 << 64 - int(shift), bool)
-        seen[key >> shift] = True
-        return key[order], np.array([r[1:] for r in rows], np.int64)[order], shift, seen
-
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Rows ``(place in words, item, offset in item)`` of shared pieces."""
+            if not allowed_edits(len(words)):
+                whole.setdefault(len(words), []).append(item)
+        self.whole = {n: KeySet(np.concatenate([run_hashes(self.words[k], n) for k in items]),
+                                np.array([(k, 0) for k in items], np.int32)) for n, items in whole.items()}
+        self._index_walks([k for k, words in enumerate(self.words) if allowed_edits(len(words))])
+
+    def _index_walks(self, items: list[int]) -> None:
+        words = np.concatenate([self.words[k] for k in items] or [np.zeros(0, np.uint64)])
+        bounds = np.cumsum([0, *(len(self.words[k]) for k in items)])
+        begun, keys, rows = [], [], []
+        for walk in range(WALKS):
+            start, last, beginning, key = walk_keys(words, walk)
+            own = np.searchsorted(bounds, start, "right") - 1
+            inside = last < bounds[own + 1]
+            begun.append(beginning[inside])
+            keys.append(key[inside])
+            rows.append(np.column_stack([np.array(items, np.int32)[own], start - bounds[own]])[inside].astype(np.int32))
+        self.begun, self.walks = KeySet(np.unique(np.concatenate(begun))), KeySet(np.concatenate(keys), np.concatenate(rows))
+
+    def windows(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Distinct rows ``(text, item, first word)`` of the windows that may hold an item."""
         found = [np.zeros((0, 3), np.int64)]
-        for length, (key, rows, shift, seen) in self.pieces.items():
-            own = run_hashes(words, length)
-            at = np.flatnonzero(seen[own >> shift])
-            low, high = np.searchsorted(key, own[at]), np.searchsorted(key, own[at], "right")
-            count = high - low
-            row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            found.append(np.column_stack([np.repeat(at, count), rows[row]]))
-        return np.concatenate(found)
+
+        def add(start: np.ndarray, rows: np.ndarray) -> None:
+            text = np.searchsorted(bounds, start, "right") - 1
+            found.append(np.unique(np.column_stack([text, rows[:, 0], start - rows[:, 1]]), axis=0))
+
+        for n, items in self.whole.items():
+            add(*items.find(run_hashes(words, n)))
+        for walk in range(WALKS if len(self.walks.keys) else 0):
+            start, _, _, key = walk_keys(words, walk, self.begun)
+            at, rows = self.walks.find(key)
+            add(start[at], rows)
+        return np.unique(np.concatenate(found), axis=0)
 
     def matches(self, texts: pa.Array) -> Iterator[list[dict]]:
         """For every text, the items found in it: the nearest window of each."""
         texts = pc.utf8_lower(texts.cast(pa.large_string()))
         for _, words, bounds in word_hashes(texts, punctuation=False):
             found: list[dict] = [{} for _ in bounds[1:]]
-            rows = self.candidates(words)
-            owner = np.searchsorted(bounds, rows[:, 0], "right") - 1
-            windows = np.unique(np.stack([owner, rows[:, 1], rows[:, 0] - rows[:, 2]], 1), axis=0)
+            windows = self.windows(words, bounds)
             reach = 0
             for k, (text, item, start) in enumerate(windows.tolist()):
                 n = len(self.words[item])
@@ -183,7 +250,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     One row per document and item: doc_id, item_id, edits (word edit distance of the
     nearest window), item_words, end_word (words of the document up to the window's end).
     Letter case and punctuation don't count. Up to a fifth of an item's words may be edited;
-    items under ``MIN_EDITED_WORDS`` words must stand there unchanged. Null and empty texts
+    items under ``MIN_EDITED_WORDS`` words must stand there unchanged. Unchanged items are always
+    found, edited ones with a chance of over 99 percent, least for short items. Null and empty texts
     contain nothing, as does any document if the benchmark is empty; repeated items and
     documents are each reported.
     """

@@ -109,6 +109,16 @@ def test_short_benchmark_items_are_found_wherever_edits_fall():
     assert 7 not in {h["item_id"] for h in next(index.matches(pa.array([edited(items[6], 1, 1)])))}
 
 
+def test_walks_find_edited_items_almost_surely():
+    items = [prose(1000 + k, n) for k, n in enumerate((8, 9, 10, 12, 15, 25) * 60)]
+    index = decontamination.ItemIndex(list(range(len(items))), items)
+    texts = [f"before {edited(t, k, len(t.split()) // 5)} after" for k, t in enumerate(items)] + [*items, " ".join(items)]
+    found = [{h["item_id"] for h in own} for own in index.matches(pa.array(texts))]
+    n = len(items)
+    assert sum(k in own for k, own in enumerate(found[:n])) > 0.99 * n
+    assert all(k in own for k, own in enumerate(found[n:-1])) and found[-1] == set(range(n))
+
+
 def test_edit_distance_equals_the_textbook_table():
     rng = random.Random(2)
     for _ in range(500):
