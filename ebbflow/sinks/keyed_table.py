@@ -33,12 +33,17 @@ def _snapshots(table: str) -> str:
     return f"{table.rstrip('/')}.snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> tuple[DataFrame | None, int]:
+    """The newest snapshot, or the newest up to a batch lower than ``before``."""
     try:
         snaps = spark.read.parquet(_snapshots(table))
     except AnalysisException:
         return None, -1
+    if before is not None:
+        snaps = snaps.where(F.col("upto") < before)
     upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
     return snaps.where(F.col("upto") == upto).drop("upto"), upto
 
 
@@ -48,14 +53,16 @@ def _latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(latest).select(*keys, "__v.*")
 
 
-def _current_with_batch(spark: SparkSession, table: str, keys: Sequence[str],
-                        last: int | None = None) -> DataFrame:
-    """Current rows; with ``last``, only batches up to that id count."""
-    snapshot, upto = _latest_snapshot(spark, table)
+def _current_with_batch(spark: SparkSession, table: str, keys: Sequence[str], last: int | None = None,
+                        snapshot_before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """Current rows; with ``last``, only batches up to that id count, with ``only``, only its keys."""
+    snapshot, upto = _latest_snapshot(spark, table, snapshot_before)
     updates = spark.read.parquet(table).where(F.col("batch_id") > upto)
     if last is not None:
         updates = updates.where(F.col("batch_id") <= last)
     rows = updates if snapshot is None else snapshot.unionByName(updates)
+    if only is not None:
+        rows = rows.join(only.select(*keys).distinct(), list(keys), "left_semi")
     return _latest_per_key(rows, keys)
 
 
@@ -64,13 +71,19 @@ def read_current(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFr
     return _current_with_batch(spark, table, keys).drop("batch_id")
 
 
-def compact(spark: SparkSession, table: str, keys: Sequence[str]) -> int:
-    """Snapshot the current rows up to the newest batch; returns that batch id.
+def read_before(spark: SparkSession, table: str, keys: Sequence[str], batch_id: int, only: DataFrame) -> DataFrame:
+    """State that batch ``batch_id`` finds: the values of the keys of ``only`` after the batches before it."""
+    return _current_with_batch(spark, table, keys, last=batch_id - 1, snapshot_before=batch_id, only=only).drop("batch_id")
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str], upto: int | None = None) -> int:
+    """Snapshot the current rows up to batch ``upto``, the newest by default; returns that batch id.
 
     The batch id is read first, so a batch that lands meanwhile stays an update on
-    top of the snapshot.
+    top of the snapshot. Snapshots build on older ones, so one that was cut short can be made again.
     """
-    upto = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    current = _current_with_batch(spark, table, keys, last=upto)
+    if upto is None:
+        upto = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    current = _current_with_batch(spark, table, keys, last=upto, snapshot_before=upto)
     current.write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={upto}")
     return upto

@@ -3,9 +3,8 @@
 ``KeyedRunningTotals`` is a ``foreachBatch`` function. For micro-batch ``b``
 it writes the raw rows to ``<raw>/batch_id=b``, computes each row's running
 total per key inside the batch with the blocked prefix (so a hot key is not
-one task), adds the key's total carried from batch ``b - 1`` (a table of one
-row per key), writes the rows to ``<out>/batch_id=b`` and the new per-key
-totals to ``<state>/batch_id=b``. Every write overwrites its batch folder, so
+one task), adds the key's total after batch ``b - 1``, writes the rows to ``<out>/batch_id=b`` and the
+new totals of the batch's keys to ``<state>/batch_id=b`` (see ``changes``). Every write overwrites its batch folder, so
 replaying a batch after a restart gives the same result.
 """
 
@@ -13,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ordered import running_sum
+from .changes import ChangedTotals
 
 
 class KeyedRunningTotals:
@@ -32,16 +31,8 @@ class KeyedRunningTotals:
                  where: str | None = None):
         self.keys, self.order, self.value, self.out_col = list(keys), order, value, out_col
         self.keep, self.where = list(keep), where
-        self.raw, self.out, self.state = raw.rstrip("/"), out.rstrip("/"), state.rstrip("/")
-
-    def _carried(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        try:
-            return batch.sparkSession.read.parquet(f"{self.state}/batch_id={batch_id - 1}")
-        except AnalysisException as missing:
-            # batch b - 1 always writes its totals before it commits
-            raise RuntimeError(f"totals of batch {batch_id - 1} are missing under {self.state}") from missing
+        self.raw, self.out = raw.rstrip("/"), out.rstrip("/")
+        self.totals = ChangedTotals(keys=keys, totals={"total": F.sum(value)}, table=state)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -49,7 +40,7 @@ class KeyedRunningTotals:
             batch.write.mode("overwrite").parquet(f"{self.raw}/batch_id={batch_id}")
             rows = batch.where(self.where) if self.where else batch
             ran = running_sum(rows, self.value, order=self.order, out="__in_batch", keys=self.keys)
-            carried = self._carried(batch, batch_id)
+            carried = self.totals.before(rows, batch_id)
             if carried is not None:
                 ran = ran.join(carried.withColumnRenamed("total", "__carried"), on=self.keys, how="left")
                 total = F.coalesce(F.col("__carried"), F.lit(0)) + F.col("__in_batch")
@@ -57,9 +48,6 @@ class KeyedRunningTotals:
                 total = F.col("__in_batch")
             ran.select(*self.keep, total.alias(self.out_col)) \
                 .write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
-            sums = rows.groupBy(*self.keys).agg(F.sum(self.value).alias("total"))
-            if carried is not None:
-                sums = sums.unionByName(carried).groupBy(*self.keys).agg(F.sum("total").alias("total"))
-            sums.write.mode("overwrite").parquet(f"{self.state}/batch_id={batch_id}")
+            self.totals.write(rows, batch_id, carried)
         finally:
             batch.unpersist()
