@@ -35,7 +35,7 @@ ITEMS_PER_BLOCK = 5_000
 WALKS, STEPS, SAMPLED = 24, 12, 6
 #: Words that a key must hold; a walk may linger on one, and fewer words stand everywhere by chance.
 KEY_WORDS = 4
-#: Sampled steps after which a walk ends unless a walk over an item began alike.
+#: Sampled steps from which on a walk ends unless a walk over an item began alike.
 BEGINNING = 3
 
 _SAMPLES = [sorted(np.random.default_rng(walk).choice(STEPS, SAMPLED, replace=False).tolist())
@@ -58,31 +58,37 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix(key)
 
 
-def walk_keys(words: np.ndarray, walk: int, begun: KeySet | None = None) -> tuple[np.ndarray, ...]:
-    """Take one of the random walks from every word: its first and last place, beginning and key.
+def walk_keys(words: np.ndarray, begun: KeySet | None = None) -> Iterator[tuple]:
+    """Take every random walk from every word: yield their first and last places, keys and beginnings.
 
-    Walks whose beginning is not in ``begun`` are left out, as are those with too few words.
+    Walks with too few words are left out. With ``begun``, so are those that begin like none in it, and
+    beginnings aren't yielded.
     """
-    samples = _SAMPLES[walk]
-    start = at = np.arange(len(words))
+    starts = np.arange(len(words))
     words = np.append(words, np.zeros(STEPS, np.uint64))
-    draws = mix(words + _SEEDS[walk])
-    last, seen = np.full(len(at), -1), np.zeros(len(at), np.int8)
-    key = beginning = np.full(len(at), walk, np.uint64)
-    for step in range(samples[-1] + 1):
-        if step in samples:
-            key = key * _STEP + words[at]
-            seen = seen + (at != last)
-            last = at
-        if step == samples[BEGINNING - 1]:
-            beginning = key
-            if begun is not None:
-                alive = np.flatnonzero(begun.may_hold(key))
-                start, at, last, seen, key = (x[alive] for x in (start, at, last, seen, key))
-                beginning = key
-        at = at + (draws[at] >> np.uint64(step) & np.uint64(1)).view(np.int64)
-    told = seen >= KEY_WORDS
-    return start[told], last[told], beginning[told], key[told]
+    for walk, samples in enumerate(_SAMPLES):
+        turn = walk % (64 // STEPS)  # one hash of a word gives the draws of several walks
+        if not turn:
+            draws = mix(words + _SEEDS[walk])
+        start = at = last = starts
+        key, seen, beginnings = _SEEDS[walk:walk + 1], np.ones(len(starts), np.int8), []
+        for step in range(samples[-1] + 1):
+            if step in samples:
+                key = key * _STEP + words.take(at)
+                if step > samples[0]:
+                    seen = seen + (at != last)
+                last = at
+                left = SAMPLED - 1 - samples.index(step)
+                if left <= SAMPLED - BEGINNING:
+                    alive = seen >= KEY_WORDS - left
+                    if begun is None:
+                        beginnings.append(key)
+                    else:
+                        alive = np.flatnonzero(alive & begun.may_hold(key) if left else alive)
+                        start, at, last, seen, key = (x.take(alive) for x in (start, at, last, seen, key))
+            at = at + (draws.take(at) >> np.uint64(turn * STEPS + step) & np.uint64(1)).view(np.int64)
+        told = seen >= KEY_WORDS
+        yield start[told], last[told], key[told], [x[told] for x in beginnings]
 
 
 class KeySet:
@@ -91,13 +97,13 @@ class KeySet:
     def __init__(self, keys: np.ndarray, rows: np.ndarray | None = None) -> None:
         order = np.argsort(keys)
         self.keys, self.rows = keys[order], None if rows is None else rows[order]
-        self.shift = np.uint64(64 - min(max(16, (len(keys) * 16).bit_length()), 26))
+        self.shift = np.uint64(64 - min(max(16, (len(keys) * 3).bit_length()), 26))
         self.leading = np.zeros(1 << 64 - int(self.shift), bool)
         self.leading[keys >> self.shift] = True
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False where a key surely isn't in the set."""
-        return self.leading[keys >> self.shift]
+        return self.leading.take((keys >> self.shift).view(np.int64))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``keys`` of those in the set, each with a row of the set."""
@@ -162,11 +168,10 @@ class ItemIndex:
         words = np.concatenate([self.words[k] for k in items] or [np.zeros(0, np.uint64)])
         bounds = np.cumsum([0, *(len(self.words[k]) for k in items)])
         begun, keys, rows = [], [], []
-        for walk in range(WALKS):
-            start, last, beginning, key = walk_keys(words, walk)
+        for start, last, key, beginnings in walk_keys(words):
             own = np.searchsorted(bounds, start, "right") - 1
             inside = last < bounds[own + 1]
-            begun.append(beginning[inside])
+            begun += [x[inside] for x in beginnings]
             keys.append(key[inside])
             rows.append(np.column_stack([np.array(items, np.int32)[own], start - bounds[own]])[inside].astype(np.int32))
         self.begun, self.walks = KeySet(np.unique(np.concatenate(begun))), KeySet(np.concatenate(keys), np.concatenate(rows))
@@ -181,8 +186,7 @@ class ItemIndex:
 
         for n, items in self.whole.items():
             add(*items.find(run_hashes(words, n)))
-        for walk in range(WALKS if len(self.walks.keys) else 0):
-            start, _, _, key = walk_keys(words, walk, self.begun)
+        for start, _, key, _ in walk_keys(words, self.begun) if len(self.walks.keys) else ():
             at, rows = self.walks.find(key)
             add(start[at], rows)
         return np.unique(np.concatenate(found), axis=0)
