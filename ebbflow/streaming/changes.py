@@ -31,12 +31,15 @@ class ChangedTotals:
         self.table, self.batches_per_snapshot = table.rstrip("/"), batches_per_snapshot
 
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Totals of the batch's keys after all earlier batches; None for the first batch."""
+        """Totals of the batch's keys after all earlier batches; None for the first batch.
+
+        ``batch`` holds the keys, and the totals and labels of the batch alone.
+        """
         if batch_id == 0:
             return None
         spark = batch.sparkSession
         try:
-            spark.read.parquet(f"{self.table}/batch_id={batch_id - 1}")
+            spark.read.schema(batch.schema).parquet(f"{self.table}/batch_id={batch_id - 1}")
         except AnalysisException as missing:
             # batch b - 1 always writes its totals before it commits
             raise RuntimeError(f"totals of batch {batch_id - 1} are missing under {self.table}") from missing
@@ -44,9 +47,8 @@ class ChangedTotals:
             compact(spark, self.table, self.keys, upto=batch_id - 1)
         return read_before(spark, self.table, self.keys, batch_id, only=batch).select(*self.keys, *self.totals)
 
-    def write(self, batch: DataFrame, batch_id: int, before: DataFrame | None) -> None:
-        """Add the batch to the totals that ``before`` returned for it."""
-        new = batch.groupBy(*self.keys).agg(*(c.alias(n) for n, c in (self.totals | self.labels).items()))
+    def write(self, new: DataFrame, batch_id: int, before: DataFrame | None) -> None:
+        """Add the totals of the batch alone to those that ``before`` returned for it."""
         if before is not None:
             old = before.select(*self.keys, *(F.col(n).alias(f"__old_{n}") for n in self.totals))
             add = lambda n: F.coalesce(F.col(n) + F.col(f"__old_{n}"), n, f"__old_{n}").alias(n)
@@ -54,4 +56,9 @@ class ChangedTotals:
         new.write.mode("overwrite").parquet(f"{self.table}/batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.write(batch, batch_id, self.before(batch, batch_id))
+        # kept, as the steps that give the batch, such as a state store's, would else run for every use
+        new = batch.groupBy(*self.keys).agg(*(c.alias(n) for n, c in (self.totals | self.labels).items())).persist()
+        try:
+            self.write(new, batch_id, self.before(new, batch_id))
+        finally:
+            new.unpersist()

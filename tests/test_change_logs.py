@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from ebbflow.session import parallelism
 from ebbflow.sources.schemas import TABLES
+from ebbflow.streaming import jobs
 from ebbflow.streaming.changes import ChangedTotals
 from ebbflow.streaming.sessions import SessionLog
 
@@ -21,6 +23,24 @@ def test_totals_are_written_for_changed_keys_only(spark, tmp_path):
                    (3, "a", 5, 1), (3, "c", 5, 5)}
 
 
+def test_batches_are_read_once_and_commit_few_state_stores(spark, tmp_path):
+    spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v long").write.parquet(str(tmp_path / "in"))
+    reads = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda v: reads.add(1) or v, "long").asNondeterministic()
+    rows = spark.readStream.schema("k string, v long").parquet(str(tmp_path / "in")).withColumn("v", seen("v"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = jobs.run(jobs.dedupe_stream(rows, "k"), f"few-{tmp_path.name}",
+                         foreach_batch=ChangedTotals(keys=["k"], totals={"n": F.sum("v")}, table=str(tmp_path / "log")))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] <= parallelism(spark)
+    assert reads.value == 3
+
+
 def test_a_late_event_joins_two_open_sessions(spark, tmp_path):
     log = SessionLog(sessions=str(tmp_path / "sessions"), state=str(tmp_path / "state"))
     event = lambda k, user, minute, what="pv": tuple(
