@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import drop_copies
+from ..operators.ordered import order_bounds
 from ..operators.windows import sessionize
 from ..plans.behavior import SESSION_GAP_MS, session_events, session_report
 
@@ -46,14 +47,14 @@ class SessionLog:
             rows = rows.where(F.col("ts_ms") + SESSION_GAP_MS > latest).unionByName(waiting)
         # a copy that comes in a later batch is late, or its first copy still waits
         tagged = sessionize(drop_copies(rows, "event_id"), keys=["user_id"], time_col="ts_ms", gap=SESSION_GAP_MS,
-                            out="session").persist()
+                            out="session", bounds=order_bounds(rows, "ts_ms"))
+        # the next batch accepts events after now - gap, and they reach sessions up to a gap before them
+        is_open = F.max("ts_ms") + 2 * SESSION_GAP_MS > F.lit(now).cast("long")
+        tagged = tagged.join(tagged.groupBy("user_id", "session").agg(is_open.alias("open")), ["user_id", "session"]).persist()
         try:
-            # the next batch accepts events after now - gap, and they reach sessions up to a gap before them
-            still_open = tagged.groupBy("user_id", "session").agg(F.max("ts_ms").alias("last")) \
-                .where(F.col("last") + 2 * SESSION_GAP_MS > F.lit(now).cast("long")).select("user_id", "session")
-            part = lambda how: tagged.join(still_open, ["user_id", "session"], how)
-            session_report(part("left_anti")).write.mode("overwrite").parquet(f"{self.sessions}/batch_id={batch_id}")
-            part("left_semi").drop("session").write.mode("overwrite").parquet(f"{self.state}/events/batch_id={batch_id}")
+            part = lambda which: tagged.where(which).drop("open")
+            session_report(part(~F.col("open"))).write.mode("overwrite").parquet(f"{self.sessions}/batch_id={batch_id}")
+            part(F.col("open")).drop("session").write.mode("overwrite").parquet(f"{self.state}/events/batch_id={batch_id}")
             batch.sparkSession.range(1).select(F.lit(now).cast("long").alias("latest")) \
                 .write.mode("overwrite").parquet(f"{self.state}/latest/batch_id={batch_id}")
         finally:
