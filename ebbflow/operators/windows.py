@@ -13,13 +13,18 @@ hand the same rule to ``withWatermark``, which advances it per micro-batch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import parallelism
 from .ordered import BLOCK, DEFAULT_ROWS_PER_BLOCK, Bounds, encode_keys, max_before, with_order_block
 
+#: Rows that one task repeats for each of their sliding windows.
+SLIDING_ROWS_PER_TASK = 100_000
+
 
 def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int = 0,
                       out: str = "watermark_ms",
@@ -81,6 +86,35 @@ def window_aggregate(df: DataFrame, *, keys: Sequence[str], event_time: Column,
                       *[c for c in out.columns if c not in (*keys, "__w")])
 
 
+def sliding_totals(df: DataFrame, *, keys: Sequence[str], event_ms: str, size_ms: int, slide_ms: int,
+                   value: Column, out: str, watermark_ms: str, n_rows: int,
+                   rows_per_task: int = SLIDING_ROWS_PER_TASK) -> DataFrame:
+    """Sum ``value`` per key and sliding window, counting each row only in open windows.
+
+    ``size_ms`` is a multiple of ``slide_ms``. A row lies in ``size_ms / slide_ms`` windows, so it is
+    shuffled before it is repeated: rows of one slide are summed up first, then meet in stretches of
+    time as long as a window, of which each row reaches two. A task gets about ``rows_per_task`` of
+    the ``n_rows`` rows, however many they are. Output has the keys, ``window_start``, ``window_end`` and ``out``.
+    """
+    steps = size_ms // slide_ms
+    tasks = max(parallelism(df.sparkSession), math.ceil(n_rows / rows_per_task))
+    # windows are numbered by start / slide; one is open if it ends after the watermark
+    slot = F.floor(F.col(event_ms) / F.lit(slide_ms))
+    still_open = F.floor(F.col(watermark_ms) / F.lit(slide_ms)) - (steps - 1)
+    rows = df.select(*keys, value.alias(out), slot.alias("__last"),
+                     F.greatest(slot - (steps - 1), still_open).alias("__first")).where("__first <= __last")
+    rows = rows.groupBy(*keys, "__first", "__last").agg(F.sum(out).alias(out))
+    stretch = lambda c: F.floor(F.col(c) / F.lit(steps))
+    rows = rows.withColumn("__stretch", F.explode(F.sequence(stretch("__first"), stretch("__last")))) \
+        .repartition(tasks, *keys, "__stretch")
+    start = F.col("__stretch") * steps
+    rows = rows.withColumn("__window", F.explode(F.sequence(
+        F.greatest("__first", start), F.least("__last", start + (steps - 1)))))
+    totals = rows.groupBy(*keys, "__stretch", "__window").agg(F.sum(out).alias(out))
+    return totals.select(*keys, F.timestamp_millis(F.col("__window") * slide_ms).alias("window_start"),
+                         F.timestamp_millis(F.col("__window") * slide_ms + size_ms).alias("window_end"), out)
+
+
 def sessionize(df: DataFrame, *, keys: Sequence[str], time_col: str, gap: int,
                out: str = "session_id", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                bounds: Bounds | None = None) -> DataFrame:
