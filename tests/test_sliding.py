@@ -32,3 +32,21 @@ def test_totals_equal_plain_windows(rows):
 
 def test_more_rows_give_more_tasks(rows):
     assert totals(rows, rows_per_task=100).rdd.getNumPartitions() == 30
+
+
+def feed(spark, path, rows):
+    """Writes made-up events, given as item, minute and weight, in order of arrival."""
+    events = [tuple({"event_id": k, "item_id": item, "behavior": "pv", "ts_ms": minute * 60_000, "counts": weight}.get(f.name)
+                    for f in TABLES["behavior_events"]) for k, (item, minute, weight) in enumerate(rows)]
+    spark.createDataFrame(events, TABLES["behavior_events"]).write.parquet(f"{path}/behavior_events.parquet")
+    return str(path)
+
+
+def test_weights_are_summed_in_bounded_tasks(spark, tmp_path):
+    data = feed(spark, tmp_path, [("a", 100, 2), ("a", 109, None), ("a", 100, 5), ("b", 120, 0)])
+    sums = behavior.item_activity_weighted(spark, data)
+    got = {(r.item_id, int(r.start)): r.view_count for r in sums.select(
+        "item_id", "view_count", (F.unix_seconds("window_start") / 60).alias("start")).collect()}
+    # the late event at minute 100 only meets the window that was still open
+    assert got == {("a", m): (2 if m < 100 else 1) for m in range(91, 110)} | {("a", 100): 8} | {("b", m): 0 for m in range(111, 121)}
+    assert "Expand" not in sums._jdf.queryExecution().executedPlan().toString()
