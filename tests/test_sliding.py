@@ -50,3 +50,11 @@ def test_weights_are_summed_in_bounded_tasks(spark, tmp_path):
     # the late event at minute 100 only meets the window that was still open
     assert got == {("a", m): (2 if m < 100 else 1) for m in range(91, 110)} | {("a", 100): 8} | {("b", m): 0 for m in range(111, 121)}
     assert "Expand" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_items_are_counted_before_they_are_repeated(spark, tmp_path):
+    data = feed(spark, tmp_path, [(item, 100, 1) for item in "aabbbcdd"])
+    hot = behavior.hot_items_top_n(spark, data)
+    assert {(r["rank"], r.item_id, r.view_count) for r in hot.collect()} == {(1, "b", 3), (2, "a", 2), (3, "d", 2)}
+    assert hot.count() == 3 * 10
+    assert "Expand" not in hot._jdf.queryExecution().executedPlan().toString()
