@@ -30,10 +30,14 @@ class ChangedTotals:
         self.keys, self.totals, self.labels = list(keys), dict(totals), dict(labels or {})
         self.table, self.batches_per_snapshot = table.rstrip("/"), batches_per_snapshot
 
+    def of_batch(self, batch: DataFrame) -> DataFrame:
+        """Totals and labels of the batch alone."""
+        return batch.groupBy(*self.keys).agg(*(c.alias(n) for n, c in (self.totals | self.labels).items()))
+
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Totals of the batch's keys after all earlier batches; None for the first batch.
 
-        ``batch`` holds the keys, and the totals and labels of the batch alone.
+        ``batch`` comes from ``of_batch``.
         """
         if batch_id == 0:
             return None
@@ -57,7 +61,7 @@ class ChangedTotals:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # kept, as the steps that give the batch, such as a state store's, would else run for every use
-        new = batch.groupBy(*self.keys).agg(*(c.alias(n) for n, c in (self.totals | self.labels).items())).persist()
+        new = self.of_batch(batch).persist()
         try:
             self.write(new, batch_id, self.before(new, batch_id))
         finally:

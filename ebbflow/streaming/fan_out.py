@@ -40,7 +40,8 @@ class KeyedRunningTotals:
             batch.write.mode("overwrite").parquet(f"{self.raw}/batch_id={batch_id}")
             rows = batch.where(self.where) if self.where else batch
             ran = running_sum(rows, self.value, order=self.order, out="__in_batch", keys=self.keys)
-            carried = self.totals.before(rows, batch_id)
+            new = self.totals.of_batch(rows)
+            carried = self.totals.before(new, batch_id)
             if carried is not None:
                 ran = ran.join(carried.withColumnRenamed("total", "__carried"), on=self.keys, how="left")
                 total = F.coalesce(F.col("__carried"), F.lit(0)) + F.col("__in_batch")
@@ -48,6 +49,6 @@ class KeyedRunningTotals:
                 total = F.col("__in_batch")
             ran.select(*self.keep, total.alias(self.out_col)) \
                 .write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
-            self.totals.write(rows, batch_id, carried)
+            self.totals.write(new, batch_id, carried)
         finally:
             batch.unpersist()
