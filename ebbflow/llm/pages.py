@@ -1,11 +1,14 @@
-"""Main text of web pages: declared articles, and differences between neighbouring pages.
+"""Main text of web pages: differences between neighbouring pages, within declared articles.
 
 A page is read into lines, one per block of text; menus, notices, adverts, comments and
-the like are left out where the markup names them. If the page declares an article, its
-lines are the main text. Otherwise the page is compared with the nearest ones before and after
-it in URL order on the same host that tell another story: their lines are aligned by a longest
-common subsequence, and a shared line is deleted if it also stands with several other stories of
-the host. An article that is repeated with another date or advert therefore stays.
+the like are left out where the markup names them. Every page is compared with the nearest ones
+before and after it in URL order on the same host that tell another story: their lines are aligned by
+a longest common subsequence, and a shared line is deleted if it also stands with several other stories of
+the host. An article that is repeated with another date or advert therefore stays. If the page declares an
+article, only lines in it are main text, and one of them is only deleted if it stands with most stories of
+the host, like a call to subscribe below every article; a short paragraph that some articles share stays.
+
+Pages are compared by hashes of their lines, so that texts need not move.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from ebbflow.llm.storage import stored
 from ebbflow.operators.ordered import max_before, order_bounds, running_aggregate
@@ -203,45 +206,47 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-@F.arrow_udf(StructType([StructField("declared", BooleanType()), StructField("lines", ArrayType(StringType()))]))
+@F.arrow_udf(StructType([StructField("declared", BooleanType()), StructField("lines", ArrayType(StringType())),
+                         StructField("main", ArrayType(BooleanType()))]))
 def _lines(pages: pa.Array) -> pa.Array:
+    """The lines of pages, and which of them lie in the declared article, or all if there is none."""
     rows = []
     for page in pages:
         lines = page_lines(page.as_py())
         declared = any(article for _, article in lines)
-        rows.append({"declared": declared, "lines": [t for t, article in lines if article or not declared]})
-    return pa.array(rows, pa.struct([("declared", pa.bool_()), ("lines", pa.list_(pa.string()))]))
+        rows.append({"declared": declared, "lines": [t for t, _ in lines], "main": [a or not declared for _, a in lines]})
+    return pa.array(rows, pa.struct([("declared", pa.bool_()), ("lines", pa.list_(pa.string())), ("main", pa.list_(pa.bool_()))]))
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def _own_lines(pages: pa.Array, common: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-    """Lines but for those whose places are ``common`` and that a neighbour shares."""
+@F.arrow_udf(ArrayType(IntegerType()))
+def _shared_places(pages: pa.Array, common: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    """Those of the ``common`` places of a page whose lines a neighbour shares."""
     rows = []
     for own, places, *others in zip(*(x.to_pylist() for x in (pages, common, before, after)), strict=True):
-        shared = set().union(*(shared_lines(own, other) for other in others if other)) if places else set()
-        rows.append([x for k, x in enumerate(own) if k not in shared.intersection(places or [])])
-    return pa.array(rows, pa.list_(pa.string()))
+        shared = set().union(*(shared_lines(own, other) for other in others if other))
+        rows.append(sorted(shared.intersection(places)))
+    return pa.array(rows, pa.list_(pa.int32()))
 
 
 def _in_url_order(pages: DataFrame) -> DataFrame:
-    """``pages`` with host and position, which grows with host, path and page_id and is unique."""
+    """``pages`` (page_id, url and more) with host and position, which grows with host, path and page_id and is unique."""
     host = F.coalesce(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1), F.lit(""))
-    order = ["host", "path", "page_id", "row"]
+    order, columns = ["host", "path", "page_id", "arrival"], pages.columns
     pages = (pages.withColumns({"host": host, "path": F.regexp_replace("url", "^[a-zA-Z]+://[^/]*", ""),
-                                "row": F.monotonically_increasing_id()})
+                                "arrival": F.monotonically_increasing_id()})
                   .repartitionByRange(*order).sortWithinPartitions(*order))
-    return stored(pages.select("page_id", "url", "lines", "host", F.monotonically_increasing_id().alias("position")),
-                  "ordered-pages")
+    return stored(pages.select(*columns, "host", F.monotonically_increasing_id().alias("position")), "ordered-pages")
 
 
 def _stories(pages: DataFrame) -> DataFrame:
     """position and story, the hash of the line that tells most about a page.
 
     That is a long line on few pages of the host. Pages that repeat an article with another
-    date or a short advert have the same one, and a notice on all pages is none.
+    date or a short advert have the same one, and a notice on all pages is none. Lines outside a
+    declared article have no ``chars`` and tell nothing.
     """
-    lines = (pages.select("host", "position", F.explode(F.array_distinct("lines")).alias("text"))
-                  .select("host", "position", F.xxhash64("text").alias("line"), F.length("text").alias("chars")))
+    lines = pages.select("host", "position", F.inline(F.array_distinct(F.arrays_zip("lines", "chars")))) \
+                 .withColumnRenamed("lines", "line")
     seen = lines.groupBy("host", "line").agg(F.count("*").alias("seen"))
     sizes = pages.groupBy("host").agg(F.count("*").alias("size"))
     weight = F.col("chars") * (F.col("size") + 1 - F.col("seen"))
@@ -250,12 +255,17 @@ def _stories(pages: DataFrame) -> DataFrame:
 
 
 def _site_lines(pages: DataFrame) -> DataFrame:
-    """position and common, the places of a page's lines that stand with several stories of the host."""
-    lines = (pages.select("host", "position", "story", F.posexplode("lines").alias("place", "text"))
-                  .withColumn("line", F.xxhash64("text")).drop("text"))
+    """position and common, the places of a page's main lines that stand with several stories of the host.
+
+    In a declared article, they must stand with most of its stories.
+    """
+    lines = (pages.select("host", "position", "story", "declared", F.posexplode(F.arrays_zip("lines", "chars")).alias("place", "x"))
+                  .select("host", "position", "story", "declared", "place", F.col("x.lines").alias("line"), F.col("x.chars").alias("chars")))
+    stories = pages.select("host", "story").distinct().groupBy("host").agg(F.count("*").alias("stories"))
     site = (lines.select("host", "line", "story").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-                 .where(F.col("n") >= SITE_STORIES).drop("n"))
-    return lines.join(site, ["host", "line"]).groupBy("position").agg(F.collect_list("place").alias("common"))
+                 .where(F.col("n") >= SITE_STORIES).join(stories, "host"))
+    return (lines.where("chars > 0").join(site, ["host", "line"]).where(~F.col("declared") | (2 * F.col("n") > F.col("stories")))
+                 .groupBy("position").agg(F.collect_list("place").alias("common")))
 
 
 def _neighbours(pages: DataFrame, step: int, name: str) -> DataFrame:
@@ -273,35 +283,37 @@ def _neighbours(pages: DataFrame, step: int, name: str) -> DataFrame:
             .select("position", (F.col("near") * step).alias(name)))
 
 
-def _differences(pages: DataFrame) -> DataFrame:
-    """Leave out the lines of every page that belong to its site."""
+def _site_places(pages: DataFrame) -> DataFrame:
+    """row and site, the places of the lines that a page has from its site, for pages with such lines."""
     pages = _in_url_order(pages)
     pages = stored(pages.join(_stories(pages), "position"), "stories")
-    found = pages.join(_site_lines(pages), "position", "left")
+    found = pages.select("position", "row", "lines").join(_site_lines(pages), "position")
     for step, name in ((1, "before"), (-1, "after")):
         other = pages.select(F.col("position").alias(name), F.col("lines").alias(f"{name}_lines"))
         found = found.join(_neighbours(pages, step, name), "position").join(other, name, "left")
-    return found.select("page_id", "url", _own_lines("lines", "common", "before_lines", "after_lines").alias("lines"))
+    found = found.select("row", _shared_places("lines", "common", "before_lines", "after_lines").alias("site"))
+    return stored(found.where(F.size("site") > 0), "site-lines")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
     Returns page_id, url, text (blocks joined by an empty line; empty if there are none) and n_chars.
-    Null html is empty. Pages without a declared article are compared with the nearest pages of
+    Null html is empty. Pages are compared with the nearest pages of
     their host that tell another story, one before and one after them in URL order, and lose the
-    shared lines that stand with at least ``SITE_STORIES`` stories; on a host with fewer, they keep
-    all lines. Large hosts are ordered in blocks, so one host never lands in one task. Pages with a
-    null url count as one host. Repeated rows are each returned. Other columns are ignored.
+    shared lines that stand with at least ``SITE_STORIES`` stories, and in a declared article with most stories, of
+    the host; on a host with fewer, they keep all lines. Large hosts are ordered in blocks, so one host never lands in one task.
+    Pages with a null url count as one host. Repeated rows are each returned. Other columns are ignored.
     """
-    pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"))
-    pages = stored(pages.select("page_id", "url", _lines("html").alias("read")).select("page_id", "url", "read.*"),
-                   "page-lines")
-    alone = F.col("declared") | (F.size("lines") == 0)
-    lines, rest = pages.where(alone).drop("declared"), pages.where(~alone).drop("declared")
-    if not rest.isEmpty():
-        lines = lines.unionByName(_differences(rest))
-    return (lines.select("page_id", "url", F.array_join("lines", "\n\n").alias("text"))
+    pages = pages.select("page_id", "url", _lines(F.col("html").cast("string")).alias("read")).select("page_id", "url", "read.*")
+    chars = F.zip_with("lines", "main", lambda line, main: F.when(main, F.length(line)).otherwise(0))
+    pages = stored(pages.select("page_id", "url", "declared", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+                                chars.alias("chars"), F.monotonically_increasing_id().alias("row")), "page-lines")
+    site = _site_places(pages.where(F.size("lines") > 0).select(
+        "row", "page_id", "url", "declared", F.col("hashes").alias("lines"), "chars"))
+    none = F.array().cast("array<int>")
+    own = F.filter("lines", lambda _, k: (F.get("chars", k) > 0) & ~F.array_contains(F.coalesce("site", none), k))
+    return (pages.join(site, "row", "left").select("page_id", "url", F.array_join(own, "\n\n").alias("text"))
                  .withColumn("n_chars", F.length("text").cast("long")))
 
 

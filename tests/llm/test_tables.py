@@ -61,6 +61,19 @@ def test_lines_that_neighbours_share_go(spark):
     assert pages.shared_lines(list("abcbdab"), list("bdcaba")) and len(pages.shared_lines(list("abcbdab"), list("bdcaba"))) == 4
 
 
+def test_declared_articles_are_compared_with_their_neighbours(spark):
+    """Made-up articles that all end with one plain call to subscribe; some share a short paragraph."""
+    page = lambda k: (f"<div>Site name</div><article><h1>Story {k}</h1><p>What happened in case {k}</p>"
+                      f"<p>{'Yes.' if k < 4 else f'Case {k} closed'}</p><p>Get our letter every day</p></article>")
+    rows = [(k, f"http://a.org/news/{k:02}", page(k)) for k in range(12)] + [(50, "http://b.org/", page(50))]
+    rows += [(k, f"http://a.org/news/{k}", f"<div>Site name</div><div>Plain story {k}</div>") for k in (20, 21)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    text = {r.page_id: r.text.split("\n\n") for r in got}
+    assert all(text[k] == [f"Story {k}", f"What happened in case {k}", "Yes." if k < 4 else f"Case {k} closed"] for k in range(12))
+    assert text[50][-1] == "Get our letter every day"  # the only page of its host
+    assert (text[20], text[21]) == (["Plain story 20"], ["Plain story 21"])
+
+
 def test_pages_of_a_large_host_meet_their_neighbours(spark, monkeypatch):
     """Menus of sections that hold four pages each, and pages without a url, over many blocks."""
     monkeypatch.setattr(pages, "PAGES_PER_BLOCK", 10)
