@@ -201,7 +201,7 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
                       value: str | Column | None = None, keys: Sequence[str] = (),
                       inclusive: bool = True, ties: Sequence[str] = (),
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                      bounds: Bounds | None = None) -> DataFrame:
+                      bounds: Bounds | None = None, few_blocks_per_task: bool = False) -> DataFrame:
     """Add ``out``: the aggregate of ``value`` over earlier rows of the same key.
 
     ``how`` is ``sum``, ``count``, ``max`` or ``list`` (values in order, nulls
@@ -210,6 +210,8 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
     ``ties`` are columns that put rows of one ``order`` value in order and must tell them
     apart. Keys are compared null-safely, so a null key is a group of its own.
     ``bounds`` (as returned by ``order_bounds``) skips the bounds job when known.
+    With ``few_blocks_per_task`` the number of tasks grows with that of blocks; otherwise adaptive
+    execution puts ever more blocks into a task as the table grows, up to its advised size.
     """
     if how not in AGGREGATES:
         raise ValueError(f"how must be one of {AGGREGATES}")
@@ -221,6 +223,8 @@ def running_aggregate(df: DataFrame, *, order: str, out: str, how: str,
         return blocked.withColumn(out, within).drop(BLOCK)
     blocked, enc = encode_keys(blocked, keys)
     part = enc + [BLOCK]
+    if few_blocks_per_task:
+        blocked = blocked.repartition(max(2 * blocks, parallelism(df.sparkSession)), *part)
     within = _running(how, val, _frame(part, order, inclusive, ties))
     summary = blocked.groupBy(*part).agg(_block_summary(how, val, order).alias("__total"))
     bframe = Window.partitionBy(*enc).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -260,13 +264,15 @@ def running_list(df: DataFrame, value: str | Column, *, order: str, out: str,
 
 def max_before(df: DataFrame, value: str | Column, *, order: str, out: str,
                keys: Sequence[str] = (), ties: Sequence[str] = (),
-               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bounds: Bounds | None = None) -> DataFrame:
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, bounds: Bounds | None = None,
+               few_blocks_per_task: bool = False) -> DataFrame:
     """Largest ``value`` among rows with a strictly smaller ``order`` (or ``ties``); null for the first.
 
     With a time column this is a zero-delay watermark as each row meets it.
     """
     return running_aggregate(df, order=order, out=out, how="max", value=value, keys=keys,
-                             inclusive=False, ties=ties, rows_per_block=rows_per_block, bounds=bounds)
+                             inclusive=False, ties=ties, rows_per_block=rows_per_block, bounds=bounds,
+                             few_blocks_per_task=few_blocks_per_task)
 
 
 def count_windows(df: DataFrame, size: int, *, order: str, keys: Sequence[str] = (),

@@ -28,10 +28,11 @@ SLIDING_ROWS_PER_TASK = 100_000
 
 def with_watermark_ms(df: DataFrame, *, event_ms: str, order: str, delay_ms: int = 0,
                       out: str = "watermark_ms",
-                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, few_blocks_per_task: bool = False) -> DataFrame:
     """Add each row's watermark in epoch ms: the largest ``event_ms`` among rows
     with a smaller ``order``, minus ``delay_ms``; null for the first row."""
-    df = max_before(df, event_ms, order=order, out=out, rows_per_block=rows_per_block)
+    df = max_before(df, event_ms, order=order, out=out, rows_per_block=rows_per_block,
+                    few_blocks_per_task=few_blocks_per_task)
     if delay_ms:
         df = df.withColumn(out, F.col(out) - F.lit(delay_ms))
     return df
@@ -103,7 +104,7 @@ def sliding_totals(df: DataFrame, *, keys: Sequence[str], event_ms: str, size_ms
     still_open = F.floor(F.col(watermark_ms) / F.lit(slide_ms)) - (steps - 1)
     rows = df.select(*keys, value.alias(out), slot.alias("__last"),
                      F.greatest(slot - (steps - 1), still_open).alias("__first")).where("__first <= __last")
-    rows = rows.groupBy(*keys, "__first", "__last").agg(F.sum(out).alias(out))
+    rows = rows.repartition(tasks, *keys, "__first", "__last").groupBy(*keys, "__first", "__last").agg(F.sum(out).alias(out))
     stretch = lambda c: F.floor(F.col(c) / F.lit(steps))
     rows = rows.withColumn("__stretch", F.explode(F.sequence(stretch("__first"), stretch("__last")))) \
         .repartition(tasks, *keys, "__stretch")

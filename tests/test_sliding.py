@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbflow.operators.windows import sliding_totals, window_aggregate
+from ebbflow.operators.windows import sliding_totals, window_aggregate, with_watermark_ms
 from ebbflow.plans import behavior
 from ebbflow.sources.schemas import TABLES
 
@@ -34,6 +34,16 @@ def test_more_rows_give_more_tasks(rows):
     assert totals(rows, rows_per_task=100).rdd.getNumPartitions() == 30
 
 
+def test_more_rows_give_more_tasks_in_every_step(spark, rows):
+    # rows are summed up by slide and then by stretch, in 30 tasks each
+    plan = totals(rows, rows_per_task=100)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 30), REPARTITION_BY_NUM") == 2
+    got = with_watermark_ms(spark.range(3000).withColumn("t", F.col("id") * 7 % 1000), event_ms="t", order="id",
+                            rows_per_block=100, few_blocks_per_task=True)
+    assert max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()) <= 600
+    assert {r.id: r.watermark_ms for r in got.where("id < 3 OR id = 2999").collect()} == {0: None, 1: 0, 2: 7, 2999: 999}
+
+
 def feed(spark, path, rows):
     """Writes made-up events, given as item, minute and weight, in order of arrival."""
     events = [tuple({"event_id": k, "item_id": item, "behavior": "pv", "ts_ms": minute * 60_000, "counts": weight}.get(f.name)
