@@ -87,18 +87,24 @@ def window_aggregate(df: DataFrame, *, keys: Sequence[str], event_time: Column,
                       *[c for c in out.columns if c not in (*keys, "__w")])
 
 
+def sliding_tasks(df: DataFrame, n_rows: int, rows_per_task: int = SLIDING_ROWS_PER_TASK) -> int:
+    """Tasks for ``n_rows`` rows in sliding windows: about ``rows_per_task`` each, and no core idle."""
+    return max(parallelism(df.sparkSession), math.ceil(n_rows / rows_per_task))
+
+
 def sliding_totals(df: DataFrame, *, keys: Sequence[str], event_ms: str, size_ms: int, slide_ms: int,
                    value: Column, out: str, watermark_ms: str, n_rows: int,
-                   rows_per_task: int = SLIDING_ROWS_PER_TASK) -> DataFrame:
+                   rows_per_task: int = SLIDING_ROWS_PER_TASK, part: str | None = None) -> DataFrame:
     """Sum ``value`` per key and sliding window, counting each row only in open windows.
 
     ``size_ms`` is a multiple of ``slide_ms``. A row lies in ``size_ms / slide_ms`` windows, so it is
     shuffled before it is repeated: rows of one slide are summed up first, then meet in stretches of
     time as long as a window, of which each row reaches two. A task gets about ``rows_per_task`` of
-    the ``n_rows`` rows, however many they are. Output has the keys, ``window_start``, ``window_end`` and ``out``.
+    the ``n_rows`` rows, however many they are. Output has the keys, ``window_start``, ``window_end`` and ``out``,
+    and ``part`` if that is given: the number of the task that holds a total. Grouping by it, among others, moves no rows.
     """
     steps = size_ms // slide_ms
-    tasks = max(parallelism(df.sparkSession), math.ceil(n_rows / rows_per_task))
+    tasks = sliding_tasks(df, n_rows, rows_per_task)
     # windows are numbered by start / slide; one is open if it ends after the watermark
     slot = F.floor(F.col(event_ms) / F.lit(slide_ms))
     still_open = F.floor(F.col(watermark_ms) / F.lit(slide_ms)) - (steps - 1)
@@ -106,8 +112,12 @@ def sliding_totals(df: DataFrame, *, keys: Sequence[str], event_ms: str, size_ms
                      F.greatest(slot - (steps - 1), still_open).alias("__first")).where("__first <= __last")
     rows = rows.repartition(tasks, *keys, "__first", "__last").groupBy(*keys, "__first", "__last").agg(F.sum(out).alias(out))
     stretch = lambda c: F.floor(F.col(c) / F.lit(steps))
-    rows = rows.withColumn("__stretch", F.explode(F.sequence(stretch("__first"), stretch("__last")))) \
-        .repartition(tasks, *keys, "__stretch")
+    rows = rows.withColumn("__stretch", F.explode(F.sequence(stretch("__first"), stretch("__last"))))
+    if part is None:
+        rows = rows.repartition(tasks, *keys, "__stretch")
+    else:
+        rows = rows.withColumn(part, F.pmod(F.xxhash64(*keys, "__stretch"), F.lit(tasks)).cast("int")).repartitionById(tasks, part)
+        keys = [*keys, part]
     start = F.col("__stretch") * steps
     rows = rows.withColumn("__window", F.explode(F.sequence(
         F.greatest("__first", start), F.least("__last", start + (steps - 1)))))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ebbflow.operators.ranking import top_n
 from ebbflow.operators.windows import sliding_totals, window_aggregate, with_watermark_ms
 from ebbflow.plans import behavior
 from ebbflow.sources.schemas import TABLES
@@ -44,6 +45,17 @@ def test_more_rows_give_more_tasks_in_every_step(spark, rows):
     assert {r.id: r.watermark_ms for r in got.where("id < 3 OR id = 2999").collect()} == {0: None, 1: 0, 2: 7, 2999: 999}
 
 
+def test_more_rows_are_ranked_in_more_tasks(rows):
+    best = dict(groups=["window_start"], order=[F.desc("n"), F.asc("k")], n=2)
+    plain = top_n(totals(rows).where("k IS NOT NULL"), **best)
+    got = top_n(totals(rows, rows_per_task=100, part="p").where("k IS NOT NULL"), **best, part="p", tasks=30)
+    # candidates are chosen where their totals were summed up
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+    assert got.rdd.getNumPartitions() == 30
+    assert got.columns == plain.columns and got.count() == plain.count() > 50
+    assert got.exceptAll(plain).isEmpty()
+
+
 def feed(spark, path, rows):
     """Writes made-up events, given as item, minute and weight, in order of arrival."""
     events = [tuple({"event_id": k, "item_id": item, "behavior": "pv", "ts_ms": minute * 60_000, "counts": weight}.get(f.name)
