@@ -142,6 +142,16 @@ def test_ids_survive_coding_from_any_checkpoint(n):
     assert (rans.decode(words, marks, table, n, n - n // 50, n) == ids[n - n // 50:]).all()
 
 
+def test_western_words_skip_the_full_tokenizer():
+    known = token_files.WordIds(token_files.tokenizer_path())
+    # made-up words, some with marks that belong to contractions elsewhere
+    words = ["Élanuße,", "straßen***", "ñandú's", "l'été", "ÿÀ'", "a×b", "Wort,&&&", "e\u0301", "$$$"]
+    assert [known.of_text(w) for w in words] == [known._encoded(w) for w in words]
+    want = known._encoded("Überschär***")
+    known.tokenizer = None
+    assert known.of_text("Überschär***") == want
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_hold_what_the_tokenizer_gives(spark, documents, tmp_path, name):
     from tokenizers import Tokenizer
