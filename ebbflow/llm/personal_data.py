@@ -194,6 +194,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     words, places = revealing
     own = places.join(words, "term").groupBy("text_hash").agg(
         F.map_from_entries(F.collect_set(F.struct("term", "generalise"))).alias("revealing"))
+    # once its size is known, whole texts needn't move to meet it unless it is large
+    own = stored(own, "texts-with-revealing-words")
     rows = found.withColumn("text_hash", F.xxhash64("text")).join(own, "text_hash", "left")
     rows = rows.withColumn("word", F.when(F.col("revealing").isNotNull(), _matches(F.col("text"), _WORD)).otherwise(
         F.array().cast("array<string>")))

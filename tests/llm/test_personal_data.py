@@ -78,6 +78,13 @@ def test_words_that_give_an_address_away_are_taken_out(documents, letters):
     assert texts[100] == letters[100]
 
 
+def test_texts_stay_in_place_if_few_have_revealing_words(documents, letters):
+    found = personal_data.find_personal_data(documents([(k, t, None, None) for k, t in enumerate(letters)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert found.where(F.size("word") > 0).count() == 18
+
+
 def test_overlapping_spans_go_together(documents):
     text = "call +4111 1111 1111 1111 or x"
     assert [r.text for r in personal_data.sanitise(documents([(1, text, None, None), (2, None, None, None)])).orderBy("doc_id").collect()] \
