user_sessions_stream: read each batch and its waiting events once

Symptom: Every batch was read four times, and its sessions were found twice, to tell open sessions from closed ones.
Evidence: One run over sf0.1 read 1,791,956 rows for 242,389 events; the self-join repeated the removal of copies and the session windows.
Fix: The batch's events are kept while it is processed, and so are the events with their sessions, which are then split by a small list of open sessions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4070 -> 2089 s, shuffle 8.88 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 16.28 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 14010 -> 6036 s, shuffle 50.14 -> 41.45 GB, spill 0.43 -> 0.43 GB, read 48.33 -> 103.34 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3354 -> 1200 s, shuffle 9.04 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 15.87 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -32,8 +32,8 @@ class SessionLog:
             return None, None
         read = batch.sparkSession.read
         try:
-            latest = read.parquet(f"{self.state}/latest/batch_id={batch_id - 1}").first()["latest"]
-            return latest, read.parquet(f"{self.state}/events/batch_id={batch_id - 1}")
+            latest = read.schema("latest long").parquet(f"{self.state}/latest/batch_id={batch_id - 1}").first()["latest"]
+            return latest, read.schema(session_events(batch).schema).parquet(f"{self.state}/events/batch_id={batch_id - 1}")
         except AnalysisException as missing:
             # batch b - 1 always writes its state before it commits
             raise RuntimeError(f"state of batch {batch_id - 1} is missing under {self.state}") from missing
@@ -41,21 +41,26 @@ class SessionLog:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         latest, waiting = self._carried(batch, batch_id)
         rows = session_events(batch)
-        seen = [t for t in (latest, rows.agg(F.max("ts_ms")).first()[0]) if t is not None]
-        now = max(seen, default=None)
         if latest is not None:
             rows = rows.where(F.col("ts_ms") + SESSION_GAP_MS > latest).unionByName(waiting)
-        # a copy that comes in a later batch is late, or its first copy still waits
-        tagged = sessionize(drop_copies(rows, "event_id"), keys=["user_id"], time_col="ts_ms", gap=SESSION_GAP_MS,
-                            out="session", bounds=order_bounds(rows, "ts_ms"))
-        # the next batch accepts events after now - gap, and they reach sessions up to a gap before them
-        is_open = F.max("ts_ms") + 2 * SESSION_GAP_MS > F.lit(now).cast("long")
-        tagged = tagged.join(tagged.groupBy("user_id", "session").agg(is_open.alias("open")), ["user_id", "session"]).persist()
+        # kept, as every use would else read the batch and the waiting events again
+        rows.persist()
+        tagged = None
         try:
-            part = lambda which: tagged.where(which).drop("open")
-            session_report(part(~F.col("open"))).write.mode("overwrite").parquet(f"{self.sessions}/batch_id={batch_id}")
-            part(F.col("open")).drop("session").write.mode("overwrite").parquet(f"{self.state}/events/batch_id={batch_id}")
-            batch.sparkSession.range(1).select(F.lit(now).cast("long").alias("latest")) \
+            # events left out as late are older than the latest one
+            seen = [t for t in (latest, rows.agg(F.max("ts_ms")).first()[0]) if t is not None]
+            now = F.lit(max(seen, default=None)).cast("long")
+            # a copy that comes in a later batch is late, or its first copy still waits
+            tagged = sessionize(drop_copies(rows, "event_id"), keys=["user_id"], time_col="ts_ms", gap=SESSION_GAP_MS,
+                                out="session", bounds=order_bounds(rows, "ts_ms")).persist()
+            # the next batch accepts events after now - gap, and they reach sessions up to a gap before them
+            still_open = tagged.where(F.col("ts_ms") + 2 * SESSION_GAP_MS > now).select("user_id", "session").distinct()
+            part = lambda how: tagged.join(still_open, ["user_id", "session"], how)
+            session_report(part("left_anti")).write.mode("overwrite").parquet(f"{self.sessions}/batch_id={batch_id}")
+            part("left_semi").drop("session").write.mode("overwrite").parquet(f"{self.state}/events/batch_id={batch_id}")
+            batch.sparkSession.range(1).select(now.alias("latest")) \
                 .write.mode("overwrite").parquet(f"{self.state}/latest/batch_id={batch_id}")
         finally:
-            tagged.unpersist()
+            rows.unpersist()
+            if tagged is not None:
+                tagged.unpersist()

@@ -41,11 +41,13 @@ def test_batches_are_read_once_and_commit_few_state_stores(spark, tmp_path):
     assert reads.value == 3
 
 
+def event(k, user, minute, what="pv"):
+    values = {"event_id": k, "user_id": user, "item_id": f"i{k % 2}", "behavior": what, "ts_ms": START + minute * MINUTE}
+    return tuple(values.get(f.name) for f in TABLES["behavior_events"])
+
+
 def test_a_late_event_joins_two_open_sessions(spark, tmp_path):
     log = SessionLog(sessions=str(tmp_path / "sessions"), state=str(tmp_path / "state"))
-    event = lambda k, user, minute, what="pv": tuple(
-        {"event_id": k, "user_id": user, "item_id": f"i{k % 2}", "behavior": what, "ts_ms": START + minute * MINUTE}.get(f.name)
-        for f in TABLES["behavior_events"])
     batches = [[event(1, "u", 0), event(2, "u", 50), event(2, "u", 50)],
                [event(3, "u", 25, " Buy"), event(2, "u", 50), event(4, "v", 200), event(5, None, 900)],
                [event(6, "u", 170), event(7, "v", 171), event(8, "w", 400)]]
@@ -55,3 +57,18 @@ def test_a_late_event_joins_two_open_sessions(spark, tmp_path):
     bounds = [((F.unix_millis(c) - START) / MINUTE).cast("int") for c in ("session_start", "session_end")]
     got = spark.read.parquet(log.sessions).select("batch_id", "user_id", *bounds, "events", "items", "buys")
     assert {tuple(r) for r in got.collect()} == {(1, "u", 0, 80, 3, 2, 1), (2, "v", 171, 230, 2, 2, 0)}
+
+
+def test_session_log_reads_every_event_once(spark, tmp_path):
+    log = SessionLog(sessions=str(tmp_path / "sessions"), state=str(tmp_path / "state"))
+    reads = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda t: reads.add(1) or t, "long").asNondeterministic()
+    batches = [[], [event(1, "u", 0), event(1, "u", 0), event(2, None, 5), event(3, "v", -START // MINUTE)],
+               [event(4, "u", 20, None), event(5, "w", 500)], [event(6, "u", 30)], []]
+    for batch_id, rows in enumerate(batches):
+        log(spark.createDataFrame(rows, TABLES["behavior_events"]).withColumn("ts_ms", seen("ts_ms")), batch_id)
+    assert reads.value == 7
+    got = spark.read.parquet(log.sessions).select("batch_id", "user_id", "events", "items", "buys")
+    assert [tuple(r) for r in got.collect()] == [(2, "u", 2, 2, 0)]
+    waiting = spark.read.parquet(f"{log.state}/events").where("batch_id = 4")
+    assert [r.event_id for r in waiting.collect()] == [5]
