@@ -39,9 +39,9 @@ def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None)
         snaps = spark.read.parquet(_snapshots(table))
     except AnalysisException:
         return None, -1
-    if before is not None:
-        snaps = snaps.where(F.col("upto") < before)
-    upto = snaps.agg(F.max("upto")).first()[0]
+    # folder names tell the batches, without reading the rows of every snapshot
+    found = {int(file.rpartition("/upto=")[2].partition("/")[0]) for file in snaps.inputFiles()}
+    upto = max((u for u in found if before is None or u < before), default=None)
     if upto is None:
         return None, -1
     return snaps.where(F.col("upto") == upto).drop("upto"), upto

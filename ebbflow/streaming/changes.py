@@ -3,12 +3,16 @@
 ``ChangedTotals`` is a ``foreachBatch`` function. Batch ``b`` writes the new totals of the keys
 that it holds, and of no others, to ``<table>/batch_id=b``, so what is written follows the changes,
 not the number of keys. The totals so far are read from the same log, for the batch's keys alone.
-Now and then the log before a batch is summed up in a snapshot, which keeps those reads short. A batch only
+Now and then the log before a batch is summed up in a snapshot, which keeps those reads short: before every batch
+whose number is a square, and every ``batches_per_snapshot`` batches. After ``b`` batches a snapshot has at most the rows
+of ``b`` batches and the next one comes about ``2 * sqrt(b)`` batches later, so what snapshots write and what is
+read of the log after them both grow with ``sqrt(b)`` a batch, however many keys there are. A batch only
 builds on the batches before it, so replaying one after a restart writes the same rows again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -47,7 +51,8 @@ class ChangedTotals:
         except AnalysisException as missing:
             # batch b - 1 always writes its totals before it commits
             raise RuntimeError(f"totals of batch {batch_id - 1} are missing under {self.table}") from missing
-        if batch_id % self.batches_per_snapshot == 0:
+        is_square = batch_id > 1 and math.isqrt(batch_id) ** 2 == batch_id
+        if is_square or batch_id % self.batches_per_snapshot == 0:
             compact(spark, self.table, self.keys, upto=batch_id - 1)
         return read_before(spark, self.table, self.keys, batch_id, only=batch).select(*self.keys, *self.totals)
 

@@ -72,3 +72,13 @@ def test_session_log_reads_every_event_once(spark, tmp_path):
     assert [tuple(r) for r in got.collect()] == [(2, "u", 2, 2, 0)]
     waiting = spark.read.parquet(f"{log.state}/events").where("batch_id = 4")
     assert [r.event_id for r in waiting.collect()] == [5]
+
+
+def test_long_logs_are_summed_up_before_square_batches(spark, tmp_path):
+    log = ChangedTotals(keys=["k"], totals={"n": F.sum("v")}, table=str(tmp_path / "log"))
+    for batch_id in range(10):
+        log(spark.createDataFrame([("a", 1), (f"b{batch_id % 3}", 1)], "k string, v long"), batch_id)
+    got = {tuple(r) for r in spark.read.parquet(log.table).select("batch_id", "k", "n").collect()}
+    assert got == {(b, "a", b + 1) for b in range(10)} | {(b, f"b{b % 3}", b // 3 + 1) for b in range(10)}
+    sums = spark.read.parquet(f"{log.table}.snapshots")
+    assert {tuple(r) for r in sums.groupBy("upto").count().collect()} == {(3, 4), (8, 4)}
