@@ -63,6 +63,14 @@ def _ranges(df: DataFrame, x: Column, full: list[tuple[int, int]]) -> list[tuple
     return sorted((int(row[2]), int(row[3]), row[4]) for row in rows)
 
 
+def busy_keys(df: DataFrame, key: str, n_rows: int, limit: int = MIN_ROWS_PER_BLOCK) -> list:
+    """Keys with more than ``limit`` of the ``n_rows`` rows, so at most ``n_rows / limit`` keys; null isn't one."""
+    if n_rows <= limit:
+        return []
+    rows = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    return [row[0] for row in rows.where(F.col("__rows") > limit).collect()]
+
+
 def order_bounds(df: DataFrame, order: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Bounds:
     """Where to cut an order column so that no block has more than ``rows_per_block`` rows.
 

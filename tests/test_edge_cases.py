@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 
 from ebbflow.operators.ingest import (access_json_checked, ingest_sensor_readings, sensor_keys,
                                       traffic_log_checked)
+from ebbflow.operators.ordered import busy_keys
 from ebbflow.operators.tokens import tokenize
 from ebbflow.operators.windows import session_totals, window_aggregate, with_watermark_ms
+from ebbflow.plans.behavior import session_events, sessions_by_user
 
 
 def test_raw_tokens_follow_line_split_rules(spark):
@@ -152,3 +154,19 @@ def test_access_objects_with_odd_field_shapes_are_kept(spark):
     assert got[1].rec.product is None and got[2].rec.product is None
     assert got[3].rec.nu == 0
     assert got[4].rec.product.category == "1"
+
+
+def test_sessions_need_one_shuffle_and_busy_users_blocks(spark):
+    # made-up events: user "a" has many, with copies; some lack an item, a behaviour, a user or a time
+    minutes = [0, 10, 20, 60, 90, 121, 121, 300, 310, 320, 330]
+    rows = [(k, "a", f"i{k % 3}", " Buy" if k % 2 else None, 1 + m * 60_000) for k, m in enumerate(minutes)] * 2
+    rows += [(50, "b", None, "buy", 1), (51, "b", "i", "pv", 1_800_001), (52, "b", "i", "pv", 3_600_002),
+             (53, None, "i", "pv", 5), (54, "c", "i", "buy", 0), (55, "", "i", "pv", 7)]
+    events = session_events(spark.createDataFrame(rows, "event_id long, user_id string, item_id string, behavior string, ts_ms long"))
+    assert busy_keys(events, "user_id", 26, 5) == ["a"] and busy_keys(events, "user_id", 26) == []
+    plain, blocked = sessions_by_user(events), sessions_by_user(events, rows_per_block=5)
+    got = sorted((r.user_id, r.events, r.items, r.buys) for r in plain.collect())
+    assert got == [("", 1, 1, 0), ("a", 2, 2, 1), ("a", 2, 2, 1), ("a", 3, 3, 1), ("a", 4, 3, 2), ("b", 1, 1, 0), ("b", 2, 1, 1)]
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, blocked.collect()))
+    assert plain._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+    assert sessions_by_user(events.limit(0)).collect() == []
